@@ -30,10 +30,24 @@ PATTERNS = {
         + r"(?:," + WS + r"*" + _TONNAGE + WS + r"*dwt)?(?:," + WS + r"*" + _TONNAGE + WS + r"*gt)?"
     ),
 }
+# Width of the wide transaction table.
+N_SLOTS = 9
+_SLOT_FIELDS = ("supplier", "start_STS", "starthour_STS", "end_STS", "endhour_STS", "duration_STS")
+GENERATED = {
+    "slot_pivot": ",\n           ".join(
+        f"max({f}) FILTER (WHERE sts_seq = {k}) AS {f}{k}"
+        for k in range(1, N_SLOTS + 1) for f in _SLOT_FIELDS),
+    "slot_columns": ", ".join(f"w.{f}{k}" for k in range(1, N_SLOTS + 1) for f in _SLOT_FIELDS),
+    "suppliers": ", ".join(f"supplier{k}" for k in range(1, N_SLOTS + 1)),
+    "slot_duration_sum": " + ".join(f"coalesce(duration_STS{k}, 0)" for k in range(1, N_SLOTS + 1)),
+    "slot_end_dates": ", ".join(f"end_STS{k}" for k in range(1, N_SLOTS + 1)),
+    "slot_end_hours": ", ".join(f"endhour_STS{k}" for k in range(1, N_SLOTS + 1)),
+}
 _STRIP = re.compile(r"\{strip\(((?:[^{}()]|\((?:[^()]|\([^()]*\))*\))*)\)\}")
 
 
 def _expand(text: str, fragments: dict[str, str]) -> str:
+    fragments = {**fragments, **GENERATED}
     for _ in range(4):
         for name, body in fragments.items():
             text = text.replace("{" + name + "}", body)

@@ -1,8 +1,8 @@
 -- Row table of the log, stated directly: one global window for positions and
 -- transactions, a correlated lookup for anchorages, a window for repeats.
 lines AS (
-    SELECT sheet, line_no, vessel_raw, operation AS operation_in, start_raw, end_raw,
-           duration_raw, draught_raw, location_details,
+    SELECT sheet, line_no, vessel_raw, col_1, operation AS operation_in, location, country,
+           start_raw, end_raw, duration_raw, draught_raw, location_details,
            row_number() OVER (ORDER BY sheet, line_no) - 1 AS row_id
     FROM bunker_log
     WHERE line_no > 2
