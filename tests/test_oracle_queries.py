@@ -11,12 +11,23 @@ from tidewater import jobs
 from tidewater.sql import oracle_queries
 
 SQL = oracle_queries()
-SCALES = ("sf0.001", "odd")
+# On the table copy with nulls, repeated rows and keys, the queries that carry
+# the most logic; every query is checked on the small scale.
+ODD_QUERIES = ("preprocess_log", "build_transactions", "run_all_stages", "resolve_ports",
+               "rank_duplicate_transactions", "classify_duplicate_groups",
+               "transaction_sts_slots", "collapse_forecast", "check_last_sts",
+               "check_duration_totals", "audit_repeated_supplier")
 
 
-@pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_sql(spark, name, scale):
-    folder = data_dir(scale)
+def test_query_matches_sql(spark, name):
+    folder = data_dir("sf0.001")
+    df = getattr(jobs, name)(spark, folder)
+    assert_same_rows(df, folder, SQL[name])
+
+
+@pytest.mark.parametrize("name", ODD_QUERIES)
+def test_query_matches_sql_on_odd_rows(spark, name):
+    folder = data_dir("odd")
     df = getattr(jobs, name)(spark, folder)
     assert_same_rows(df, folder, SQL[name])

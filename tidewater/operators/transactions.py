@@ -122,17 +122,15 @@ def attach_ports(tx: DataFrame, ports: DataFrame) -> DataFrame:
 def widen_slots(tx: DataFrame, n_slots: int) -> DataFrame:
     """Spread the slot array over numbered columns 1..n_slots.
 
-    A transaction with more slots than ``n_slots`` fails the job rather than
-    losing transfers silently.
+    Slots beyond ``n_slots`` get no columns of their own but still count in
+    ``supplier_n``, ``duration_STS`` and ``end_STS_final``, so the quality
+    checks report such transactions instead of hiding them.
     """
-    too_many = F.size("slots") > n_slots
-    error = F.raise_error(F.lit(f"a transaction has more than {n_slots} transfer slots"))
     cols = {}
     for k in range(1, n_slots + 1):
         slot = F.get(F.col("slots"), k - 1)
         for f in SLOT_FIELDS:
             cols[f"{f}{k}"] = slot[f]
-    cols["supplier_n"] = F.when(too_many, error).otherwise(F.col("supplier_n"))
     return tx.withColumns(cols)
 
 

@@ -36,8 +36,21 @@ def transactions_with_slots(rows: DataFrame) -> DataFrame:
     return attach_ports(tx, resolve_ports(clean))
 
 
-def transactions_before_dedup(rows: DataFrame, n_slots: int = DEFAULT_SLOTS) -> DataFrame:
-    """The wide transaction table before duplicate transactions are removed."""
+def max_slots(rows: DataFrame) -> int:
+    """Most transfer lines of any transaction (one aggregate job)."""
+    clean = clean_rows(rows).where(F.col("is_sts") == 1)
+    row = clean.groupBy(TX).count().agg(F.max("count").alias("n")).collect()[0]
+    return int(row["n"] or 0)
+
+
+def transactions_before_dedup(rows: DataFrame, n_slots: int | None = DEFAULT_SLOTS) -> DataFrame:
+    """The wide transaction table before duplicate transactions are removed.
+
+    ``n_slots`` fixes the number of slot column groups; ``None`` sizes it to
+    the largest transaction, at the cost of one extra job.
+    """
+    if n_slots is None:
+        n_slots = max_slots(rows)
     return widen_slots(transactions_with_slots(rows), n_slots).select(*transaction_columns(n_slots))
 
 
@@ -60,9 +73,10 @@ def keep_best(tx: DataFrame) -> DataFrame:
             .drop("_winner"))
 
 
-def build_transactions(rows: DataFrame, n_slots: int = DEFAULT_SLOTS) -> DataFrame:
+def build_transactions(rows: DataFrame, n_slots: int | None = DEFAULT_SLOTS) -> DataFrame:
     """One row per surviving transaction: 17 base, 6 per slot and 4 summary columns."""
-    return keep_best(transactions_before_dedup(rows, n_slots)).select(*transaction_columns(n_slots))
+    tx = keep_best(transactions_before_dedup(rows, n_slots))
+    return tx.select(*[c for c in tx.columns])
 
 
 def _key_join(left: DataFrame, right: DataFrame, keys) -> DataFrame:
