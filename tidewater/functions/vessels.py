@@ -30,13 +30,14 @@ VESSEL_FIELDS = ("vessel_name", "vessel_code", "vessel_type",
                  "in_service_commission", "dwt", "gt")
 
 
-def _group(text: Column, idx: int) -> Column:
-    return F.regexp_extract(text, VESSEL_PATTERN, idx)
+# Field separator for the one-pass extraction; a control character that
+# cannot occur in a vessel cell's fields.
+_SEP = "\u0001"
+_RECORD = _SEP.join(f"${i}" for i in range(1, 7))
 
 
-def _tonnage(text: Column, idx: int) -> Column:
-    value = F.nullif(_group(text, idx), F.lit(""))
-    return F.regexp_replace(value, ",", "").try_cast("double")
+def _number(text: Column) -> Column:
+    return F.regexp_replace(F.nullif(text, F.lit("")), ",", "").try_cast("double")
 
 
 def parse_vessel(raw: Column, stripped: bool = False) -> Column:
@@ -44,16 +45,23 @@ def parse_vessel(raw: Column, stripped: bool = False) -> Column:
 
     Without a match the name is the stripped text and the other fields are
     null; a null cell gives a null struct. ``stripped`` says the text is
-    already stripped.
+    already stripped. The pattern is applied once to test and once to split
+    the cell into its six groups.
     """
     s = raw if stripped else strip(raw)
+    record = F.regexp_replace(s, "(?s)" + VESSEL_PATTERN + ".*", _RECORD)
+    parts = F.split(record, _SEP, -1)
     matched = s.rlike(VESSEL_PATTERN)
+
+    def group(i: int) -> Column:
+        return F.get(parts, i - 1)
+
     fields = [
-        F.when(matched, strip(_group(s, 1))).otherwise(s).alias("vessel_name"),
-        F.when(matched, _group(s, 2)).alias("vessel_code"),
-        F.when(matched, strip(_group(s, 3))).alias("vessel_type"),
-        F.when(matched, _group(s, 4)).alias("in_service_commission"),
-        F.when(matched, _tonnage(s, 5)).alias("dwt"),
-        F.when(matched, _tonnage(s, 6)).alias("gt"),
+        F.when(matched, strip(group(1))).otherwise(s).alias("vessel_name"),
+        F.when(matched, group(2)).alias("vessel_code"),
+        F.when(matched, strip(group(3))).alias("vessel_type"),
+        F.when(matched, group(4)).alias("in_service_commission"),
+        F.when(matched, _number(group(5))).alias("dwt"),
+        F.when(matched, _number(group(6))).alias("gt"),
     ]
     return F.when(raw.isNotNull(), F.struct(*fields))

@@ -30,6 +30,7 @@ from tidewater.plans.preprocess import (DUPLICATE_LINE_KEY, add_time_columns, cl
                                         preprocess, segment)
 from tidewater.sources import closure as closure_source
 from tidewater.sources.log_sheets import LOG_COLUMNS, data_lines
+from tidewater.sources.stages import StageStore
 from tidewater.sources.tables import read_table
 
 N_SLOTS = tx_plan.DEFAULT_SLOTS
@@ -70,12 +71,18 @@ def _segmented(spark: SparkSession, folder: str) -> DataFrame:
     return segment(_log(spark, folder))
 
 
-def _rows(spark: SparkSession, folder: str) -> DataFrame:
-    return preprocess(_log(spark, folder), _dictionary(spark, folder))
+def _rows(spark: SparkSession, folder: str, store: StageStore | None = None) -> DataFrame:
+    """The row table, written once to the run's stage folder and read back."""
+    store = store or StageStore(spark)
+    rows = preprocess(_log(spark, folder), _dictionary(spark, folder),
+                      materialize=store.saver("sequenced_lines"))
+    return store.put("rows", rows)
 
 
-def _transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return tx_plan.build_transactions(_rows(spark, folder), N_SLOTS)
+def _transactions(spark: SparkSession, folder: str, store: StageStore | None = None) -> DataFrame:
+    store = store or StageStore(spark)
+    tx = tx_plan.build_transactions(_rows(spark, folder, store), N_SLOTS)
+    return store.put("transactions", tx)
 
 
 def _final(spark: SparkSession, folder: str) -> DataFrame:

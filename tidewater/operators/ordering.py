@@ -19,51 +19,84 @@ transaction, and the only unpartitioned window runs over the block table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_SIZE = 1 << 16
+DEFAULT_BLOCK_SIZE = None
+MIN_BLOCK_SIZE = 1 << 10
+MAX_BLOCK_SIZE = 1 << 20
+# Rough bytes of compressed input per log line, to turn the plan's size
+# estimate into a line count.
+_BYTES_PER_LINE = 40
+
+
+def choose_block_size(lines: DataFrame) -> int:
+    """Lines per block: enough blocks to keep every core busy, few enough to
+    keep the block table small (at most total lines / 1,024 entries).
+
+    Uses the optimizer's size estimate of the input, which costs no job.
+    """
+    spark = lines.sparkSession
+    try:
+        size = int(lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return MAX_BLOCK_SIZE
+    est_lines = max(size // _BYTES_PER_LINE, 1)
+    slots = max(spark.sparkContext.defaultParallelism, 1) * 4
+    block = est_lines // slots
+    return int(min(max(block, MIN_BLOCK_SIZE), MAX_BLOCK_SIZE))
 
 
-def sequence_log(lines: DataFrame, marker: str, carry: Column | None = None,
+def sequence_log(lines: DataFrame, marker: str,
+                 carry: Callable[[Column], Column] | None = None,
                  order: tuple[str, str] = ("sheet", "line_no"),
-                 block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+                 block_size: int | None = DEFAULT_BLOCK_SIZE,
+                 prepare: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Number ordered lines and split them into segments at each marker.
 
     Adds ``row_id`` (0-based position in ``order``), ``transaction_id`` (number
     of non-null ``marker`` cells at or before the line), ``is_first`` (1 where
-    the marker is set) and ``carried``: the value of ``carry`` (default: the
-    marker) on the segment's first line, copied down the segment, null before
-    the first marker. ``carry`` must be null exactly where the marker is null.
+    the marker is set) and ``carried``: ``carry(marker)`` of the segment's
+    first line (default: the marker itself), copied down the segment, null
+    before the first marker. ``carry`` is evaluated once per marker line and
+    once per block, never on the other lines. ``prepare`` transforms the
+    lines after they are shuffled into blocks and before the window, so
+    per-line work runs on every shuffle partition.
     """
     group_col, pos_col = order
-    carry = F.col(marker) if carry is None else carry
+    if block_size is None:
+        block_size = choose_block_size(lines)
+    carry = (lambda c: c) if carry is None else carry
     marked = F.col(marker).isNotNull()
-    data = lines.withColumns({
-        "_blk": F.floor(F.col(pos_col) / F.lit(block_size)).cast("bigint"),
-        "_carry": F.when(marked, carry),
-    })
+    data = lines.withColumn("_blk", F.floor(F.col(pos_col) / F.lit(block_size)).cast("bigint"))
 
     blocks = data.groupBy(group_col, "_blk").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count(F.col(marker)).alias("_m"),
-        F.max_by("_carry", F.when(marked, F.col(pos_col))).alias("_last"),
+        F.max_by(F.col(marker), F.when(marked, F.col(pos_col))).alias("_last"),
     )
     before = Window.orderBy(group_col, "_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
         group_col, "_blk",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_row_off"),
         F.coalesce(F.sum("_m").over(before), F.lit(0)).alias("_tx_off"),
-        F.last("_last", ignorenulls=True).over(before).alias("_carry_in"),
-    )
+        F.last("_last", ignorenulls=True).over(before).alias("_in_marker"),
+    ).withColumn("_carry_in", carry(F.col("_in_marker"))).drop("_in_marker")
 
     in_block = Window.partitionBy(group_col, "_blk").orderBy(pos_col)
     running = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = data.withColumns({
-        "_rn": F.row_number().over(in_block) - 1,
-        "_cm": F.count(F.col(marker)).over(running),
-        "_fill": F.last("_carry", ignorenulls=True).over(running),
-    })
+    shuffled = data.repartition(group_col, "_blk")
+    if prepare is not None:
+        shuffled = prepare(shuffled)
+    numbered = (shuffled
+                .withColumn("_carry", F.when(marked, carry(F.col(marker))))
+                .withColumns({
+                    "_rn": F.row_number().over(in_block) - 1,
+                    "_cm": F.count(F.col(marker)).over(running),
+                    "_fill": F.last("_carry", ignorenulls=True).over(running),
+                }))
     return (numbered.join(offsets, [group_col, "_blk"], "inner")
             .withColumns({
                 "row_id": (F.col("_row_off") + F.col("_rn")).cast("bigint"),

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.measures import (ANCHORAGE, TRANSFER, extract_supplier, is_operation,
                                           parse_draught, parse_duration, recode_operation)
 from tidewater.functions.text import strip
-from tidewater.functions.times import parse_timestamp, round_to_hour
+from tidewater.functions.times import round_to_hour, timestamp_from_parts, timestamp_parts
 from tidewater.functions.vessels import VESSEL_FIELDS, parse_vessel
 from tidewater.operators.dedup import flag_duplicate_rows
 from tidewater.operators.ordering import DEFAULT_BLOCK_SIZE, sequence_log
@@ -33,7 +35,6 @@ DUPLICATE_LINE_KEY = ("vessel_raw", "operation", "start_raw", "end_raw", "locati
 def _stripped(lines: DataFrame) -> DataFrame:
     """Stripped copies of the text columns that parsers read, computed once."""
     return lines.withColumns({
-        "_vessel_s": strip(F.col("vessel_raw")),
         "_start_s": strip(F.col("start_raw")),
         "_end_s": strip(F.col("end_raw")),
         "_duration_s": strip(F.col("duration_raw")),
@@ -43,11 +44,25 @@ def _stripped(lines: DataFrame) -> DataFrame:
 
 
 def add_time_columns(df: DataFrame, stripped: bool = False) -> DataFrame:
-    """Parsed and rounded start and end times with their date and hour parts."""
-    start = F.col("_start_s") if stripped else F.col("start_raw")
-    end = F.col("_end_s") if stripped else F.col("end_raw")
-    df = df.withColumns({"start_dt": parse_timestamp(start, stripped),
-                         "end_dt": parse_timestamp(end, stripped)})
+    """Parsed and rounded start and end times with their date and hour parts.
+
+    Built in stages (stripped text, pattern pieces, timestamp) so each regular
+    expression runs once per value.
+    """
+    if not stripped:
+        df = df.withColumns({"_start_s": strip(F.col("start_raw")), "_end_s": strip(F.col("end_raw"))})
+    pieces = {}
+    for side in ("start", "end"):
+        for name, col in timestamp_parts(F.col(f"_{side}_s")).items():
+            pieces[f"_{side}_{name}"] = col
+    df = df.withColumns(pieces)
+    df = df.withColumns({
+        f"{side}_dt": timestamp_from_parts(F.col(f"_{side}_kind"), F.col(f"_{side}_digits"),
+                                           F.col(f"_{side}_month"))
+        for side in ("start", "end")})
+    df = df.drop(*pieces)
+    if not stripped:
+        df = df.drop("_start_s", "_end_s")
     df = df.withColumns({"start_dt_round": round_to_hour(F.col("start_dt")),
                          "end_dt_round": round_to_hour(F.col("end_dt"))})
     return df.withColumns({
@@ -59,17 +74,13 @@ def add_time_columns(df: DataFrame, stripped: bool = False) -> DataFrame:
 
 
 def type_lines(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Every per-line field of the data lines, before any shuffle.
+    """Every per-line field of the data lines except the vessel, before any shuffle.
 
-    The vessel cell is parsed only on lines that carry it. Parsing happens
-    before the ordering window, so later filters see plain columns and are
-    not inlined with the parsers.
+    Parsing happens before the ordering window, so later filters see plain
+    columns and are not inlined with the parsers.
     """
     df = _stripped(lines).withColumn("operation", recode_operation(F.col("operation")))
     df = df.withColumns({
-        "_vessel": F.when(F.col("vessel_raw").isNotNull(), F.struct(
-            F.col("vessel_raw").alias("text"),
-            parse_vessel(F.col("_vessel_s"), stripped=True).alias("parsed"))),
         "is_anchorage": is_operation(F.col("operation"), ANCHORAGE),
         "is_sts": is_operation(F.col("operation"), TRANSFER),
         "duration_hours": parse_duration(F.col("_duration_s"), stripped=True),
@@ -78,7 +89,7 @@ def type_lines(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
     })
     df = add_time_columns(df, stripped=True)
     df = match_ports(df, "_details_s", dictionary, stripped=True)
-    return df.drop("_vessel_s", "_start_s", "_end_s", "_duration_s", "_draught_s", "_details_s")
+    return df.drop("_start_s", "_end_s", "_duration_s", "_draught_s", "_details_s")
 
 
 def segment(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
@@ -87,19 +98,38 @@ def segment(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame
     return seq.withColumn("vessel_filled", F.col("carried"))
 
 
-def sequence_typed(typed: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """Number typed lines and fill the parsed vessel down each transaction."""
-    seq = sequence_log(typed, marker="vessel_raw", carry=F.col("_vessel"), block_size=block_size)
+def vessel_record(text: Column) -> Column:
+    """The vessel cell with its parsed fields, as carried down a transaction."""
+    return F.struct(text.alias("text"), parse_vessel(text).alias("parsed"))
+
+
+def sequence_typed(lines: DataFrame, dictionary: DataFrame,
+                   block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Type the data lines, number them and fill the parsed vessel down each transaction.
+
+    Typing runs after the shuffle into blocks, on every partition; the
+    vessel cell is parsed only on the lines that carry it.
+    """
+    seq = sequence_log(lines, marker="vessel_raw", carry=vessel_record, block_size=block_size,
+                       prepare=lambda df: type_lines(df, dictionary))
     return seq.withColumns({
         "vessel_raw": F.col("carried.text"),
         **{f: F.col(f"carried.parsed.{f}") for f in VESSEL_FIELDS},
-    }).drop("_vessel", "carried")
+    }).drop("carried")
 
 
 def preprocess(lines: DataFrame, dictionary: DataFrame,
-               block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """The 30-column row table: segmented, typed, port-matched, repeats flagged."""
-    typed = sequence_typed(type_lines(data_lines(lines), dictionary), block_size)
+               block_size: int = DEFAULT_BLOCK_SIZE,
+               materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """The 30-column row table: segmented, typed, port-matched, repeats flagged.
+
+    The sequenced lines feed both the repeat-key aggregate and the join that
+    flags repeats; ``materialize`` (for example a write to the checkpoint
+    folder) lets them be computed once.
+    """
+    typed = sequence_typed(data_lines(lines), dictionary, block_size)
+    if materialize is not None:
+        typed = materialize(typed)
     flagged = flag_duplicate_rows(typed, DUPLICATE_LINE_KEY)
     return flagged.select(*ROW_COLUMNS)
 
