@@ -25,11 +25,13 @@ from tidewater.operators.transactions import TX, slot_summary, transaction_rollu
 from tidewater.operators.transactions import resolve_ports as _resolve_ports
 from tidewater.operators.windows import hour_grid, probe_timestamp
 from tidewater.plans import enrich as enrich_plan
+from tidewater.plans import reporting
 from tidewater.plans import transactions as tx_plan
 from tidewater.plans.preprocess import (DUPLICATE_LINE_KEY, add_time_columns, clean_rows,
                                         preprocess, segment)
 from tidewater.sources import closure as closure_source
 from tidewater.sources.log_sheets import LOG_COLUMNS, data_lines
+from tidewater.session import new_run_folder
 from tidewater.sources.stages import StageStore
 from tidewater.sources.tables import read_table
 
@@ -450,7 +452,7 @@ def stage_counters(spark: SparkSession, folder: str) -> DataFrame:
     suppliers = (tx.select(F.explode(F.array(*[F.col(f"supplier{k}") for k in range(1, N_SLOTS + 1)]))
                            .alias("s"))
                  .agg(F.count_distinct("s").cast("bigint").alias("n_suppliers")))
-    return r.crossJoin(t).crossJoin(suppliers).select(
+    return quality.side_by_side(r, t, suppliers).select(
         "n_rows", "n_transactions", "n_duplicate_rows", "n_anchorage", "n_sts", "n_final",
         "n_suppliers", "n_ports", "n_multi_port")
 
@@ -464,3 +466,35 @@ def approx_distinct_counters(spark: SparkSession, folder: str) -> DataFrame:
         F.approx_count_distinct("supplier_raw", rsd).cast("bigint").alias("n_suppliers"),
         F.approx_count_distinct("location_details", rsd).cast("bigint").alias("n_locations"),
         F.approx_count_distinct(TX, rsd).cast("bigint").alias("n_transactions"))
+
+
+# -- audit output and report ----------------------------------------------
+
+def _run_stages(spark: SparkSession, folder: str, store: StageStore) -> dict[str, DataFrame]:
+    """Row table, transactions before and after duplicate removal, each written once."""
+    rows = _rows(spark, folder, store)
+    before = store.put("transactions_before_dedup", tx_plan.transactions_before_dedup(rows, N_SLOTS))
+    final_tx = store.put("transactions", tx_plan.keep_best(before))
+    return {"rows": rows, "before": before, "transactions": final_tx}
+
+
+def write_audits(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write every audit table to its own folder and return (audit, n_rows).
+
+    ``out_dir`` defaults to a fresh run folder under the session's checkpoint
+    folder. Each audit replaces older output, empty ones included.
+    """
+    store = StageStore(spark)
+    st = _run_stages(spark, folder, store)
+    tables = reporting.audit_tables(st["rows"], st["before"], st["transactions"], N_SLOTS)
+    return reporting.write_audit_tables(tables, out_dir or new_run_folder(spark, "audits"))
+
+
+def quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Volumes, check verdicts, match rates, means and coverage of one run."""
+    store = StageStore(spark)
+    st = _run_stages(spark, folder, store)
+    final = store.put("final", enrich_plan.enrich(st["transactions"], _status(spark, folder),
+                                                  _forecast(spark, folder)))
+    return reporting.quality_report(st["rows"], st["transactions"], final,
+                                    _dictionary(spark, folder), N_SLOTS)

@@ -18,13 +18,26 @@ def _verdict(ok: Column) -> Column:
     return F.when(ok, F.lit("PASS")).otherwise(F.lit("FAIL"))
 
 
+def side_by_side(*one_row: DataFrame) -> DataFrame:
+    """Put one-row aggregates with distinct column names into one row.
+
+    The frames are stacked (each fills only its own columns) and folded by
+    one more aggregate, so no join is needed.
+    """
+    stacked = one_row[0]
+    for df in one_row[1:]:
+        stacked = stacked.unionByName(df, allowMissingColumns=True)
+    cols = [c for df in one_row for c in df.columns]
+    return stacked.agg(*[F.max(c).alias(c) for c in cols])
+
+
 def transaction_counts(rows: DataFrame, tx: DataFrame) -> DataFrame:
     """Raw against final transactions, duplicate and clean rows."""
     r = rows.agg(F.count_distinct(TX).alias("raw_transactions"),
                  F.count_if(F.col("is_duplicate") == 1).alias("duplicate_rows"),
                  F.count_if(F.col("is_duplicate") == 0).alias("clean_rows"))
     f = tx.agg(F.count(F.lit(1)).alias("final_transactions"))
-    return r.crossJoin(f).select(
+    return side_by_side(r, f).select(
         F.col("raw_transactions").cast("bigint"), F.col("final_transactions").cast("bigint"),
         (F.col("raw_transactions") - F.col("final_transactions")).cast("bigint").alias("lost_transactions"),
         F.col("duplicate_rows").cast("bigint"), F.col("clean_rows").cast("bigint"))
@@ -35,7 +48,7 @@ def sts_conservation(rows: DataFrame, tx: DataFrame) -> DataFrame:
     r = rows.agg(F.count_if((F.col("is_duplicate") == 0) & (F.col("is_sts") == 1))
                  .cast("bigint").alias("clean_sts_rows"))
     f = tx.agg(F.coalesce(F.sum("supplier_n"), F.lit(0)).cast("bigint").alias("final_slots"))
-    return r.crossJoin(f).withColumn(
+    return side_by_side(r, f).withColumn(
         "status", _verdict(F.col("clean_sts_rows") == F.col("final_slots")))
 
 
@@ -83,7 +96,7 @@ def port_coverage(tx: DataFrame, dictionary: DataFrame) -> DataFrame:
     seen = tx.where(F.col("port").isNotNull()).select("port").distinct()
     unexpected = seen.join(dictionary.select("port").distinct(), "port", "left_anti")
     n_unexpected = unexpected.agg(F.count(F.lit(1)).cast("bigint").alias("n_unexpected"))
-    return counts.crossJoin(n_unexpected).select(
+    return side_by_side(counts, n_unexpected).select(
         "with_port", "without_port", "multi_port",
         F.when(F.col("_n") > 0, F.col("with_port") / F.col("_n")).alias("match_rate"),
         "n_unexpected", _verdict(F.col("n_unexpected") == 0).alias("status"))
