@@ -34,6 +34,8 @@ from tidewater.sources.log_sheets import LOG_COLUMNS, data_lines
 from tidewater.session import new_run_folder
 from tidewater.sources.stages import StageStore
 from tidewater.sources.tables import read_table
+from tidewater.streaming.hourly import (HourlyTable, forecast_hour_updates, read_file_stream,
+                                        run_hourly_stream, status_hour_updates)
 
 N_SLOTS = tx_plan.DEFAULT_SLOTS
 
@@ -498,3 +500,35 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
                                                   _forecast(spark, folder)))
     return reporting.quality_report(st["rows"], st["transactions"], final,
                                     _dictionary(spark, folder), N_SLOTS)
+
+
+# -- streams --------------------------------------------------------------
+
+def _stream_table(spark: SparkSession, folder: str, name: str, build, out_dir: str | None,
+                  files_per_trigger: int | None) -> DataFrame:
+    base = out_dir or new_run_folder(spark, f"stream_{name}")
+    schema = read_table(spark, folder, name).schema
+    source = read_file_stream(spark, folder, schema, glob=f"{name}.parquet",
+                              files_per_trigger=files_per_trigger)
+    table = HourlyTable(f"{base}/table")
+    run_hourly_stream(build(source), table, f"{base}/checkpoint")
+    return table.current(spark)
+
+
+def stream_status_hours(spark: SparkSession, folder: str, out_dir: str | None = None,
+                        files_per_trigger: int | None = None) -> DataFrame:
+    """Hourly open/closed state per anchorage, kept by a stream over the status reports.
+
+    Runs the stream over the reports present now and returns the upserted
+    table. With the same ``out_dir`` a later call resumes from the checkpoint
+    and takes only reports that arrived since.
+    """
+    return _stream_table(spark, folder, "anchorage_status", status_hour_updates, out_dir,
+                         files_per_trigger)
+
+
+def stream_forecast_hours(spark: SparkSession, folder: str, out_dir: str | None = None,
+                          files_per_trigger: int | None = None) -> DataFrame:
+    """Hourly forecast openness per anchorage, kept by a stream over the forecasts."""
+    return _stream_table(spark, folder, "weather_forecast", forecast_hour_updates, out_dir,
+                         files_per_trigger)
