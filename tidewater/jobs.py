@@ -34,6 +34,7 @@ from tidewater.sources.log_sheets import LOG_COLUMNS, data_lines
 from tidewater.session import new_run_folder
 from tidewater.sources.stages import StageStore
 from tidewater.sources.tables import read_table
+from tidewater.streaming.log_ingest import RowTableStore, ingest_sheets
 from tidewater.streaming.hourly import (HourlyTable, forecast_hour_updates, read_file_stream,
                                         run_hourly_stream, status_hour_updates)
 
@@ -532,3 +533,19 @@ def stream_forecast_hours(spark: SparkSession, folder: str, out_dir: str | None
     """Hourly forecast openness per anchorage, kept by a stream over the forecasts."""
     return _stream_table(spark, folder, "weather_forecast", forecast_hour_updates, out_dir,
                          files_per_trigger)
+
+
+def incremental_log_ingest(spark: SparkSession, folder: str, store_dir: str | None = None,
+                           sheets: DataFrame | None = None) -> DataFrame:
+    """Append the log sheets not yet ingested to the row table in ``store_dir``; return the table.
+
+    ``sheets`` are the lines that have arrived (default: the whole
+    ``bunker_log`` table of ``folder``); sheets already in the store are
+    skipped, so calling this again as sheets arrive keeps the row table
+    current without reprocessing old sheets.
+    """
+    prepare_session(spark)
+    store = RowTableStore(spark, store_dir or new_run_folder(spark, "row_table"))
+    raw = _log(spark, folder) if sheets is None else sheets
+    ingest_sheets(spark, raw, _dictionary(spark, folder), store)
+    return store.row_table()

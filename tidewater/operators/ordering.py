@@ -83,7 +83,8 @@ def sequence_log(lines: DataFrame, marker: str,
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_row_off"),
         F.coalesce(F.sum("_m").over(before), F.lit(0)).alias("_tx_off"),
         F.last("_last", ignorenulls=True).over(before).alias("_in_marker"),
-    ).withColumn("_carry_in", carry(F.col("_in_marker"))).drop("_in_marker")
+    ).withColumn("_carry_in", F.when(F.col("_in_marker").isNotNull(), carry(F.col("_in_marker"))))
+    offsets = offsets.drop("_in_marker")
 
     in_block = Window.partitionBy(group_col, "_blk").orderBy(pos_col)
     running = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
