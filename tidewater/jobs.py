@@ -33,6 +33,7 @@ from tidewater.sources import closure as closure_source
 from tidewater.sources.log_sheets import LOG_COLUMNS, data_lines
 from tidewater.session import new_run_folder
 from tidewater.sources.stages import StageStore
+from tidewater.sources.stata import read_stata_files
 from tidewater.sources.tables import read_table
 from tidewater.streaming.log_ingest import RowTableStore, ingest_sheets
 from tidewater.streaming.hourly import (HourlyTable, forecast_hour_updates, read_file_stream,
@@ -549,3 +550,28 @@ def incremental_log_ingest(spark: SparkSession, folder: str, store_dir: str | No
     raw = _log(spark, folder) if sheets is None else sheets
     ingest_sheets(spark, raw, _dictionary(spark, folder), store)
     return store.row_table()
+
+
+# -- files from statistical software --------------------------------------
+
+SERIES_TABLES = ("anchorage_status", "weather_forecast")
+
+
+def read_series_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly series read in parallel from ``.dta`` files, collapsed onto one hourly table.
+
+    ``folder`` holds one sub-folder of ``.dta`` files per series
+    (``anchorage_status``, ``weather_forecast``), with the columns of the
+    series tables. Returns per anchorage and hour the observed status
+    (``a_cov`` 1 when reported, ``is_open``) and the forecast (``f_cov``,
+    ``open_v1``, ``open_v2``), the input of the window measures.
+    """
+    schemas = {
+        "anchorage_status": "report_id bigint, port string, date_numeric int, hour string, "
+                            "status string, received_at timestamp_ntz",
+        "weather_forecast": "forecast_id bigint, port string, date_numeric int, hour string, "
+                            "windex string, issued_at timestamp_ntz",
+    }
+    series = {name: read_stata_files(spark, f"{folder.rstrip('/')}/{name}", schemas[name])
+              for name in SERIES_TABLES}
+    return enrich_plan.hourly_spine(series["anchorage_status"], series["weather_forecast"])
