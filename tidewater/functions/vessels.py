@@ -45,23 +45,30 @@ def parse_vessel(raw: Column, stripped: bool = False) -> Column:
 
     Without a match the name is the stripped text and the other fields are
     null; a null cell gives a null struct. ``stripped`` says the text is
-    already stripped. The pattern is applied once to test and once to split
-    the cell into its six groups.
+    already stripped.
+
+    The pattern runs once per cell: a match is rewritten to its six groups
+    joined by a separator and split; text that does not match comes back
+    unchanged, as a single part. The parts are bound once (as the element of
+    a one-element array) so the fields do not re-run the expression.
     """
     s = raw if stripped else strip(raw)
     record = F.regexp_replace(s, "(?s)" + VESSEL_PATTERN + ".*", _RECORD)
-    parts = F.split(record, _SEP, -1)
-    matched = s.rlike(VESSEL_PATTERN)
-
-    def group(i: int) -> Column:
-        return F.get(parts, i - 1)
-
-    fields = [
-        F.when(matched, strip(group(1))).otherwise(s).alias("vessel_name"),
-        F.when(matched, group(2)).alias("vessel_code"),
-        F.when(matched, strip(group(3))).alias("vessel_type"),
-        F.when(matched, group(4)).alias("in_service_commission"),
-        F.when(matched, _number(group(5))).alias("dwt"),
-        F.when(matched, _number(group(6))).alias("gt"),
-    ]
-    return F.when(raw.isNotNull(), F.struct(*fields))
+
+    def fields(parts: Column) -> Column:
+        matched = F.size(parts) == 6
+
+        def group(i: int) -> Column:
+            return F.get(parts, i - 1)
+
+        return F.struct(
+            F.when(matched, strip(group(1))).otherwise(group(1)).alias("vessel_name"),
+            F.when(matched, group(2)).alias("vessel_code"),
+            F.when(matched, strip(group(3))).alias("vessel_type"),
+            F.when(matched, group(4)).alias("in_service_commission"),
+            F.when(matched, _number(group(5))).alias("dwt"),
+            F.when(matched, _number(group(6))).alias("gt"),
+        )
+
+    parsed = F.get(F.transform(F.array(F.split(record, _SEP, -1)), fields), 0)
+    return F.when(raw.isNotNull(), parsed)
