@@ -80,8 +80,10 @@ def _segmented(spark: SparkSession, folder: str) -> DataFrame:
 def _rows(spark: SparkSession, folder: str, store: StageStore | None = None) -> DataFrame:
     """The row table, written once to the run's stage folder and read back."""
     store = store or StageStore(spark)
-    rows = preprocess(_log(spark, folder), _dictionary(spark, folder),
-                      materialize=store.saver("sequenced_lines"))
+    # The repeat-key aggregate reads only the key columns of the sequenced lines,
+    # so they are not written separately: the parsers run once, in the branch
+    # that produces the rows.
+    rows = preprocess(_log(spark, folder), _dictionary(spark, folder))
     return store.put("rows", rows)
 
 
