@@ -6,7 +6,8 @@ spliced in where a query says ``{rows}``, ``{transactions}`` and so on.
 Small macros keep the text close to its meaning: ``{strip(x)}`` removes
 leading and trailing white space (the no-break space included) and
 ``{iso}``, ``{dmy}``, ``{decimal}``, ``{vessel_pattern}``, ``{ws}`` are the
-patterns of the log's formats.
+patterns of the log's formats. ``{@NAME}`` stands for the whole SQL of query
+NAME, for queries stated in terms of others.
 """
 
 from __future__ import annotations
@@ -43,10 +44,12 @@ GENERATED = {
     "slot_end_dates": ", ".join(f"end_STS{k}" for k in range(1, N_SLOTS + 1)),
     "slot_end_hours": ", ".join(f"endhour_STS{k}" for k in range(1, N_SLOTS + 1)),
 }
+_QUERY = re.compile(r"\{@(\w+)\}")
 _STRIP = re.compile(r"\{strip\(((?:[^{}()]|\((?:[^()]|\([^()]*\))*\))*)\)\}")
 
 
 def _expand(text: str, fragments: dict[str, str]) -> str:
+    text = _QUERY.sub(lambda m: (_HERE / f"{m.group(1)}.sql").read_text(), text)
     fragments = {**fragments, **GENERATED}
     for _ in range(4):
         for name, body in fragments.items():
