@@ -33,7 +33,7 @@ from tidewater.sources import closure as closure_source
 from tidewater.sources.log_sheets import LOG_COLUMNS, data_lines
 from tidewater.session import new_run_folder
 from tidewater.sources.stages import StageStore
-from tidewater.sources.stata import read_stata_files
+from tidewater.sources.stata import export_stata_files, format_dates, read_stata_files
 from tidewater.sources.tables import read_table
 from tidewater.streaming.log_ingest import RowTableStore, ingest_sheets
 from tidewater.streaming.hourly import (HourlyTable, forecast_hour_updates, read_file_stream,
@@ -577,3 +577,18 @@ def read_series_files(spark: SparkSession, folder: str) -> DataFrame:
     series = {name: read_stata_files(spark, f"{folder.rstrip('/')}/{name}", schemas[name])
               for name in SERIES_TABLES}
     return enrich_plan.hourly_spine(series["anchorage_status"], series["weather_forecast"])
+
+
+def export_final_table(spark: SparkSession, folder: str, out_dir: str | None = None,
+                       rows_per_file: int = 100_000) -> DataFrame:
+    """The final table written as ``.dta`` files, dates as ``YYYY-MM-DD`` text.
+
+    The final table is written once to the run's stage folder, then every
+    partition writes its own files of at most ``rows_per_file`` rows.
+    Returns the manifest (file, n_rows); the files are written when it is
+    evaluated.
+    """
+    store = StageStore(spark)
+    final = store.put("final", _final(spark, folder))
+    target = out_dir or new_run_folder(spark, "final_dta")
+    return export_stata_files(format_dates(final), target, rows_per_file)

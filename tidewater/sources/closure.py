@@ -22,10 +22,17 @@ def read_closure_table(closure: DataFrame) -> DataFrame:
                     (F.lit(1.0) - F.col("closure")).alias("open_prob")))
 
 
-def weights_from_closure(table: DataFrame) -> dict[int, float]:
+# Most weather indexes a closure table may hold before it is refused.
+MAX_INDEXES = 100
+
+
+def weights_from_closure(table: DataFrame, max_indexes: int = MAX_INDEXES) -> dict[int, float]:
     """Forecast weights (open probability by index) from a read closure table.
 
-    The table has one row per weather index, so it is small by construction.
+    The table has one row per weather index; its size is checked before it
+    is brought to the driver, and a larger table is refused rather than cut.
     """
-    rows = table.where(F.col("open_prob").isNotNull()).limit(1000).collect()
+    rows = table.where(F.col("open_prob").isNotNull()).limit(max_indexes + 1).collect()
+    if len(rows) > max_indexes:
+        raise ValueError(f"a closure table has at most {max_indexes} weather indexes")
     return {int(r["mio"]): float(r["open_prob"]) for r in rows}
