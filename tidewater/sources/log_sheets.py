@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.ordering import DEFAULT_BLOCK_SIZE, sequence_log
@@ -43,3 +43,32 @@ def read_log_sheets(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> D
 def load_log(spark: SparkSession, path: str) -> DataFrame:
     """Read log sheets stored as Parquet (one file, a folder, or a glob)."""
     return spark.read.parquet(path)
+
+
+def read_csv_sheets(spark: SparkSession, path: str, sheet_from: str = "file_name") -> DataFrame:
+    """Headerless CSV sheet exports (one file per sheet) as log lines with positions.
+
+    Returns ``sheet`` (the file name, or ``sheet_from`` of ``_metadata``),
+    ``line_no`` (1-based position in the file, banner lines included) and the
+    ten text columns. A file may be split over several tasks: every split is
+    a block ordered by its start offset, and rows inside a split keep the
+    order of an id taken at the scan. Line numbers are then a two-level count
+    (block sizes, offsets by a window over the small block table, a row number
+    inside each block), so no task holds a whole sheet.
+    """
+    schema = ", ".join(f"{c} string" for c in LOG_COLUMNS)
+    scanned = (spark.read.schema(schema).option("header", "false").option("escape", '"')
+               .option("mode", "PERMISSIVE").csv(path)
+               .select(F.col(f"_metadata.{sheet_from}").alias("sheet"),
+                       F.col("_metadata.file_block_start").alias("_block"),
+                       F.monotonically_increasing_id().alias("_pos"), *LOG_COLUMNS))
+    blocks = scanned.groupBy("sheet", "_block").agg(F.count(F.lit(1)).alias("_n"))
+    before = (Window.partitionBy("sheet").orderBy("_block")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = blocks.select("sheet", "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy("sheet", "_block").orderBy("_pos")
+    numbered = scanned.withColumn("_rn", F.row_number().over(inside))
+    # The block table grows with files x splits, so the join strategy is left to the
+    # optimizer (AQE broadcasts it at run time when it is small).
+    return (numbered.join(offsets, ["sheet", "_block"], "inner")
+            .select("sheet", (F.col("_off") + F.col("_rn")).cast("bigint").alias("line_no"), *LOG_COLUMNS))
