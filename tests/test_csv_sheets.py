@@ -12,7 +12,10 @@ from tidewater.sources.log_sheets import LOG_COLUMNS, read_csv_sheets
 
 
 def _write_sheets(folder: str, out: str, n_sheets: int) -> pd.DataFrame:
-    """The log's lines cut into ``n_sheets`` headerless CSV files, banner lines kept."""
+    """The log's lines cut into ``n_sheets`` headerless CSV files, banner lines kept.
+
+    The file names and cut points are made up for the test.
+    """
     log = pd.read_parquet(os.path.join(folder, "bunker_log.parquet"))
     log = log.sort_values(["sheet", "line_no"], kind="stable").reset_index(drop=True)
     banner, data = log[log["line_no"] <= 2], log[log["line_no"] > 2].reset_index(drop=True)

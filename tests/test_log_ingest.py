@@ -17,7 +17,10 @@ from tidewater.streaming.log_ingest import RowTableStore, ingest_sheets
 
 
 def _cut_into_sheets(folder: str, n_sheets: int) -> pd.DataFrame:
-    """The log's data lines cut into ``n_sheets`` sheets, each with two banner lines."""
+    """The log's data lines cut into ``n_sheets`` sheets, each with two banner lines.
+
+    The sheet names and cut points are made up for the test.
+    """
     log = pd.read_parquet(os.path.join(folder, "bunker_log.parquet"))
     log = log.sort_values(["sheet", "line_no"], kind="stable")
     banner = log[log["line_no"] <= 2]

@@ -58,6 +58,9 @@ def test_stream_restart_matches_batch(spark, tmp_path, name, scale):
         os.link(f, incoming / os.path.basename(f))
     run()
     batches_first = len(os.listdir(tmp_path / "table" / "changes"))
+    before = sorted(table.current(spark).collect())
+    assert table.compact(spark) == 1
+    assert sorted(table.current(spark).collect()) == before
     for f in files[2:]:
         os.link(f, incoming / os.path.basename(f))
     run()

@@ -10,8 +10,9 @@ micro-batch emits only the port-hours it changed (update mode), and
 ``HourlyTable`` is a log-structured upsert: each micro-batch writes its
 changed rows to ``changes/batch_id=<n>`` with mode overwrite, so a batch
 retried after a failure replaces its own output instead of adding to it, and
-the current table is the latest version of every key. Restarting from the
-same checkpoint resumes after the last committed batch; the state store
+the current table is the latest version of every key. ``compact`` writes the
+current table as a snapshot, after which reads skip the older change
+folders. Restarting from the same checkpoint resumes after the last committed batch; the state store
 holds the running counts, so nothing is counted twice.
 """
 
@@ -74,15 +75,49 @@ class HourlyTable:
         """Write one micro-batch's changed rows; a retried batch overwrites its own folder."""
         changed.write.mode("overwrite").parquet(f"{self.changes_path}/batch_id={int(batch_id)}")
 
+    @property
+    def snapshots_path(self) -> str:
+        return f"{self.path}/snapshots"
+
+    def _read_or_none(self, spark: SparkSession, path: str) -> DataFrame | None:
+        try:
+            return spark.read.parquet(path)
+        except Exception as err:
+            # Nothing written yet under this path.
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
+            raise
+
     def current(self, spark: SparkSession) -> DataFrame:
-        """The latest version of every key."""
+        """The latest version of every key.
+
+        Reads the newest snapshot (if any) and only the change folders after
+        it; partition pruning on ``batch_id`` skips the older ones.
+        """
         versions = spark.read.parquet(self.changes_path)
+        snaps = self._read_or_none(spark, self.snapshots_path)
+        if snaps is not None:
+            upto = snaps.agg(F.max("upto")).first()[0]
+            base = snaps.where(F.col("upto") == upto).withColumnRenamed("upto", "batch_id")
+            versions = versions.where(F.col("batch_id") > upto).unionByName(base)
         cols = [c for c in versions.columns if c != "batch_id"]
         values = [c for c in cols if c not in self.key]
         latest = versions.groupBy(*self.key).agg(
             F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
         return latest.select(*[F.col(c) if c in self.key else F.col(f"_v.{c}") for c in cols])
 
+    def compact(self, spark: SparkSession) -> int | None:
+        """Write the current table as a snapshot up to the last batch; return that batch.
+
+        Later reads start from the snapshot. Older folders are left in place.
+        """
+        changes = self._read_or_none(spark, self.changes_path)
+        if changes is None:
+            return None
+        upto = changes.agg(F.max("batch_id")).first()[0]
+        self.current(spark).write.mode("overwrite").parquet(f"{self.snapshots_path}/upto={int(upto)}")
+        return int(upto)
+
 
 def run_hourly_stream(updates: DataFrame, table: HourlyTable, checkpoint: str,
                       query_name: str | None = None) -> StreamingQuery:
