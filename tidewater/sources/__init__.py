@@ -1 +1 @@
-"""Readers of the pipeline's inputs."""
+"""Readers and writers of the pipeline's tables: log sheets, stage tables, closure table, .dta files."""
