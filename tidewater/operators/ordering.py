@@ -30,6 +30,9 @@ MAX_BLOCK_SIZE = 1 << 20
 # Rough bytes of compressed input per log line, to turn the plan's size
 # estimate into a line count.
 _BYTES_PER_LINE = 40
+# Blocks per core aimed at, so that the block shuffle spreads over all cores
+# even when the size estimate is rough.
+_BLOCKS_PER_CORE = 16
 
 
 def choose_block_size(lines: DataFrame) -> int:
@@ -40,11 +43,11 @@ def choose_block_size(lines: DataFrame) -> int:
     """
     spark = lines.sparkSession
     try:
-        size = int(lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        size = int(str(lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return MAX_BLOCK_SIZE
     est_lines = max(size // _BYTES_PER_LINE, 1)
-    slots = max(spark.sparkContext.defaultParallelism, 1) * 4
+    slots = max(spark.sparkContext.defaultParallelism, 1) * _BLOCKS_PER_CORE
     block = est_lines // slots
     return int(min(max(block, MIN_BLOCK_SIZE), MAX_BLOCK_SIZE))
 
@@ -88,7 +91,10 @@ def sequence_log(lines: DataFrame, marker: str,
 
     in_block = Window.partitionBy(group_col, "_blk").orderBy(pos_col)
     running = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    shuffled = data.repartition(group_col, "_blk")
+    # An explicit partition count: adaptive execution would merge a small block
+    # shuffle into very few tasks, and every line's parsing runs after it.
+    n_parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shuffled = data.repartition(n_parts, group_col, "_blk")
     if prepare is not None:
         shuffled = prepare(shuffled)
     numbered = (shuffled
