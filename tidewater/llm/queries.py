@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.llm import mixing, packing, quality, repeats, sharding, shingle_join
+from tidewater.llm import (
+    licenses, mixing, packing, quality, repeats, sharding, shingle_join, url_filter, vector_groups,
+)
 from tidewater.sources.tables import read_table
 
 
@@ -43,3 +45,18 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
 def shard_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """All documents dealt to 40 equal shards by key."""
     return sharding.shard_documents(read_table(spark, folder, "documents"), [1.0] * 40)
+
+
+def judge_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Which web addresses to crawl, by rules and by likeness to ruled ones."""
+    return url_filter.judge_urls(read_table(spark, folder, "pages"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of 0.98 or more."""
+    return vector_groups.link_vectors(read_table(spark, folder, "embeddings"))
+
+
+def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names."""
+    return licenses.find_licenses(read_table(spark, folder, "documents"))
