@@ -33,7 +33,8 @@ from tidewater.sources.stages import StageStore
 
 N_WORDS = 5
 PERCENT = 80
-ORDERED_SHARE = 0.3
+ORDERED_SHARE = 0.25
+_BORDER = int(ORDERED_SHARE * 2**64) - 2**63
 FRAGMENTS = 4
 PIVOTS = 4
 
@@ -84,8 +85,7 @@ def shingle_sets(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     by hash, where the first fragment is shorter than the prefix; ``fragments``
     the other fragments, as 32-bit hashes that only serve to count overlaps.
     """
-    border = int(ORDERED_SHARE * 2**64) - 2**63
-    borders = np.linspace(border, 2**63, FRAGMENTS)[1:-1].astype(np.int64)
+    borders = np.linspace(_BORDER, 2**63, FRAGMENTS)[1:-1].astype(np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,7 +105,7 @@ def shingle_sets(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
                 own = mix(whole + np.uint64(stop - first)).view(np.int64)
             else:
                 own = np.zeros(0, np.int64)
-            cut = int(np.searchsorted(own, border))
+            cut = int(np.searchsorted(own, _BORDER))
             sizes.append(len(own))
             ids.append(int.from_bytes(hashlib.blake2b(own.tobytes(), digest_size=8).digest(),
                                       "little", signed=True) if len(own) else None)
@@ -131,23 +131,20 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     it is small for sets in the middle of a group of near copies.
     """
     named = sets.where("doc_id is not null and set_id is not null")
-    rows = named.select("set_id", "n", F.size("ordered").alias("n_ordered"),
-                        F.explode("ordered").alias("token"), F.lit(False).alias("late"))
-    after = named.where("size(late) > 0").select(
-        "set_id", "n", F.size("ordered").alias("n_ordered"), F.explode("late").alias("token"),
-        F.lit(True).alias("late"))
-    rows = rows.union(after)
-    shared = (rows.groupBy("token")
-              .agg(F.count("*").alias("df"), F.min("set_id").alias("x"), F.max("set_id").alias("y"))
-              .where("x <> y").select("token", "df"))
+    # These rows are the bulk of what is shuffled, so they hold two numbers only.
+    rows = (named.select("set_id", F.explode("ordered").alias("token"))
+            .union(named.where("size(late) > 0").select("set_id", F.explode("late").alias("token"))))
+    shared = rows.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
+    sizes = named.select("set_id", "n", F.size("ordered").alias("n_ordered")).dropDuplicates(["set_id"])
+    late = F.col("token") >= _BORDER
     own_set = Window.partitionBy("set_id")
-    first = F.col("n_ordered") - F.sum(F.expr("int(not late)")).over(own_set)
-    place = F.row_number().over(own_set.orderBy("late", "df", "token"))
+    alone = F.col("n_ordered") - F.sum(F.when(late, 0).otherwise(1)).over(own_set)
+    place = F.row_number().over(own_set.orderBy(late, "df", "token"))
     length = F.expr(f"n - (n * {percent}L + 99) div 100 + 1")
-    return (rows.join(shared, "token")
-            .repartition("set_id").dropDuplicates(["set_id", "token"])
-            .withColumn("alone", first).withColumn("place", place)
-            .where(F.col("late") | (F.col("alone") + F.col("place") <= length))
+    return (rows.join(shared, "token").groupBy("set_id", "token").agg(F.first("df").alias("df"))
+            .join(sizes, "set_id")
+            .withColumn("alone", alone).withColumn("place", place)
+            .where(late | (F.col("alone") + F.col("place") <= length))
             .select("token", "set_id", "n", (F.col("alone") / F.col("n")).alias("own")))
 
 
