@@ -51,8 +51,9 @@ def shingle_components(docs: DataFrame, n_words: int = N_WORDS, percent: int = P
     """
     store = StageStore(docs.sparkSession, "shingle-join")
     sets = store.put("sets", shingle_sets(docs.select("doc_id", "text"), n_words, percent))
-    prefixes = store.put("prefixes", _prefixes(sets, percent))
-    groups = components(_links(sets, prefixes, percent, store))
+    named = sets.where("doc_id is not null and set_id is not null").drop("doc_id")
+    prefixes = store.put("prefixes", _prefixes(named, percent))
+    groups = components(_links(named, prefixes, percent, store))
 
     owners = (sets.where("doc_id is not null and set_id is not null")
               .groupBy("set_id").agg(F.min("doc_id").alias("owner"))
@@ -125,18 +126,20 @@ def shingle_sets(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """token, set_id, n, own: the prefix n-grams that several sets hold.
+    """token, set_id, n, at, own: the prefix n-grams that several sets hold.
 
-    ``own`` is the share of a set's ordered n-grams that no other set holds;
-    it is small for sets in the middle of a group of near copies.
+    ``at`` is the n-gram's place in its set by the global order, from 1; the
+    n-grams in ``ordered`` come by document frequency, then those in ``late``.
+    ``own`` is the share of a set's n-grams that are ordered and in no other
+    set; it is small for sets in the middle of a group of near copies.
     """
-    named = sets.where("doc_id is not null and set_id is not null")
     # These rows are the bulk of what is shuffled, so they hold two numbers only.
-    rows = (named.select("set_id", F.explode("ordered").alias("token"))
-            .union(named.where("size(late) > 0").select("set_id", F.explode("late").alias("token"))))
+    rows = (sets.select("set_id", F.explode("ordered").alias("token"))
+            .union(sets.where("size(late) > 0").select("set_id", F.explode("late").alias("token"))))
     shared = rows.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
-    sizes = named.select("set_id", "n", F.size("ordered").alias("n_ordered")).dropDuplicates(["set_id"])
-    late = F.col("token") >= _BORDER
+    sizes = sets.select("set_id", "n", F.size("ordered").alias("n_ordered"),
+                        F.coalesce(F.array_min("late"), F.lit(2**63 - 1)).alias("first_late")).dropDuplicates(["set_id"])
+    late = F.expr("token >= first_late")
     own_set = Window.partitionBy("set_id")
     alone = F.col("n_ordered") - F.sum(F.when(late, 0).otherwise(1)).over(own_set)
     place = F.row_number().over(own_set.orderBy(late, "df", "token"))
@@ -145,7 +148,8 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
             .join(sizes, "set_id")
             .withColumn("alone", alone).withColumn("place", place)
             .where(late | (F.col("alone") + F.col("place") <= length))
-            .select("token", "set_id", "n", (F.col("alone") / F.col("n")).alias("own")))
+            .select("token", "set_id", "n", (F.col("alone") + F.col("place")).cast("int").alias("at"),
+                    (F.col("alone") / F.col("n")).alias("own")))
 
 
 def _links(sets: DataFrame, prefixes: DataFrame, percent: int, store: StageStore) -> DataFrame:
@@ -157,18 +161,44 @@ def _links(sets: DataFrame, prefixes: DataFrame, percent: int, store: StageStore
     near = _pairs(prefixes.join(pivots, "token"), percent)
     first = store.put("links", _similar(near, sets, percent))
 
-    group = components(first)
+    # Sets that still have candidates in another component are few. For them
+    # all n-grams are ordered by frequency, which leaves hardly a pair to count.
+    group = store.put("groups", components(first))
+    outside, others = _across(prefixes, group)
+    apart = _feasible(percent)
+    meet = (outside["token"] == others["token"]) & apart
+    open_ids = (outside.join(others, meet, "left_semi").select("set_id")
+                .union(others.join(outside, meet, "left_semi").select("other")))
+    open_sets = store.put("open", sets.join(open_ids.distinct(), "set_id", "left_semi").select(
+        "set_id", "n", F.concat("ordered", F.flatten("fragments").cast("array<bigint>")).alias("ordered"),
+        F.array().cast("array<bigint>").alias("late")))
+    outside, others = _across(store.put("open_prefixes", _prefixes(open_sets, percent)), group)
+    rest = _pairs(outside.join(others, "token").where(apart), percent)
+    return first.union(_similar(rest, sets, percent))
+
+
+def _across(prefixes: DataFrame, group: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Prefix rows outside their n-gram's largest component, and all rows to meet them."""
     placed = (prefixes.join(group, F.col("set_id") == F.col("node"), "left")
-              .select("token", "set_id", "n", F.coalesce("component", "set_id").alias("component")))
+              .select("token", "set_id", "n", "at", F.coalesce("component", "set_id").alias("component")))
     main = (placed.groupBy("token", "component").agg(F.count("*").alias("members"))
             .groupBy("token").agg(F.count("*").alias("parts"),
                                   F.max_by("component", F.struct("members", "component")).alias("main"))
             .where("parts > 1").select("token", "main"))
-    outside = placed.join(main, "token").where("component <> main")
     others = placed.select("token", F.col("set_id").alias("other"), F.col("n").alias("other_n"),
-                           F.col("component").alias("other_component"))
-    apart = _pairs(outside.join(others, "token").where("component <> other_component"), percent)
-    return first.union(_similar(apart.join(near, ["a", "b"], "left_anti"), sets, percent))
+                           F.col("at").alias("other_at"), F.col("component").alias("other_component"))
+    return placed.join(main, "token").where("component <> main").drop("main"), others
+
+
+def _feasible(percent: int) -> Column:
+    """Whether two sets of different components can be similar if this is their first common n-gram.
+
+    Before it they have none in common, so what follows must suffice. Every
+    similar pair passes at its first common n-gram.
+    """
+    follows = 1 + F.least(F.expr("n - at"), F.expr("other_n - other_at"))
+    return (follows * (100 + percent) >= percent * (F.col("n") + F.col("other_n"))) \
+        & F.expr("component <> other_component")
 
 
 def _pairs(rows: DataFrame, percent: int) -> DataFrame:
@@ -182,9 +212,8 @@ def _pairs(rows: DataFrame, percent: int) -> DataFrame:
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose overlap, summed over fragments, reaches the similarity."""
-    named = sets.where("doc_id is not null and set_id is not null").select("set_id", "ordered", "fragments")
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    pieces = (named.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
+    pieces = (sets.select("set_id", "ordered", "fragments").join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
               .select("set_id", F.posexplode(F.concat(
                   F.array("ordered"), F.col("fragments").cast("array<array<bigint>>")))
                   .alias("fragment", "tokens")).where("size(tokens) > 0"))
