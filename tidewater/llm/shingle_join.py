@@ -28,12 +28,13 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.window import Window
 
 from tidewater.llm.graph import components
+from tidewater.llm.prefilter import possible_matches
 from tidewater.llm.words import lists, mix, slices, windows, words_of
 from tidewater.sources.stages import StageStore
 
 N_WORDS = 5
 PERCENT = 80
-ORDERED_SHARE = 0.25
+ORDERED_SHARE = 0.2
 _BORDER = int(ORDERED_SHARE * 2**64) - 2**63
 FRAGMENTS = 4
 PIVOTS = 4
@@ -53,7 +54,11 @@ def shingle_components(docs: DataFrame, n_words: int = N_WORDS, percent: int = P
     sets = store.put("sets", shingle_sets(docs.select("doc_id", "text"), n_words, percent))
     named = sets.where("doc_id is not null and set_id is not null").drop("doc_id")
     prefixes = store.put("prefixes", _prefixes(named, percent))
-    groups = components(_links(named, prefixes, percent, store))
+    first = (sets.where("doc_id is not null and set_id is not null").groupBy("set_id")
+             .agg(F.min("doc_id").alias("doc_id")).join(prefixes, "set_id", "left_semi"))
+    texts = possible_matches(docs.select("doc_id", "text"), first, "doc_id").join(first, "doc_id")
+    fragments = store.put("fragments", set_fragments(texts, n_words))
+    groups = components(_links(fragments, prefixes, percent, store))
 
     owners = (sets.where("doc_id is not null and set_id is not null")
               .groupBy("set_id").agg(F.min("doc_id").alias("owner"))
@@ -80,49 +85,68 @@ def _prefix_length(n: int, percent: int) -> int:
 
 
 def shingle_sets(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
-    """Per document: set_id (hash of the set, null if empty), n, ordered, late, fragments.
+    """Per document: set_id (hash of the set, null if empty), n, ordered, late.
 
     ``ordered`` holds the n-grams of the first fragment; ``late`` the next ones
-    by hash, where the first fragment is shorter than the prefix; ``fragments``
-    the other fragments, as 32-bit hashes that only serve to count overlaps.
+    by hash, where the first fragment is shorter than the prefix.
     """
-    borders = np.linspace(_BORDER, 2**63, FRAGMENTS)[1:-1].astype(np.int64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                yield shingle(part)
-
-    def shingle(part: pa.RecordBatch) -> pa.RecordBatch:
-        words = words_of(part.column("text"))
-        hashes = words.hashes(lower=True)
-        grams = windows(hashes, n_words).view(np.int64)
-        ids, sizes, ordered, late, rest = [], [], [], [], []
-        for first, stop in zip(words.rows[:-1], words.rows[1:]):
-            if stop - first >= n_words:
-                own = np.unique(grams[first:stop - n_words + 1])
-            elif stop > first:
-                whole = windows(hashes[first:stop], int(stop - first))
-                own = mix(whole + np.uint64(stop - first)).view(np.int64)
-            else:
-                own = np.zeros(0, np.int64)
-            cut = int(np.searchsorted(own, _BORDER))
-            sizes.append(len(own))
-            ids.append(int.from_bytes(hashlib.blake2b(own.tobytes(), digest_size=8).digest(),
-                                      "little", signed=True) if len(own) else None)
-            ordered.append(own[:cut])
-            late.append(own[cut:_prefix_length(len(own), percent)] if len(own) else own)
-            rest += np.split(own[cut:].astype(np.int32), np.searchsorted(own[cut:], borders))
-        inner = lists(rest, pa.int32())
-        outer = pa.array(np.arange(0, len(rest) + 1, FRAGMENTS - 1, dtype=np.int32))
-        return pa.RecordBatch.from_arrays(
-            [part.column("doc_id").cast(pa.int64()), pa.array(ids, pa.int64()),
-             pa.array(sizes, pa.int32()), lists(ordered, pa.int64()), lists(late, pa.int64()),
-             pa.ListArray.from_arrays(outer, inner)],
-            ["doc_id", "set_id", "n", "ordered", "late", "fragments"])
-
-    return docs.mapInArrow(run, "doc_id long, set_id long, n int, ordered array<long>, "
-                                "late array<long>, fragments array<array<int>>")
+                sets = _sets(part, n_words)
+                cuts = [int(np.searchsorted(s, _BORDER)) for s in sets]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").cast(pa.int64()), pa.array([_set_id(s) for s in sets], pa.int64()),
+                     pa.array([len(s) for s in sets], pa.int32()),
+                     lists([s[:cut] for s, cut in zip(sets, cuts)], pa.int64()),
+                     lists([s[cut:_prefix_length(len(s), percent)] for s, cut in zip(sets, cuts)], pa.int64())],
+                    ["doc_id", "set_id", "n", "ordered", "late"])
+
+    return docs.mapInArrow(run, "doc_id long, set_id long, n int, ordered array<long>, late array<long>")
+
+
+def set_fragments(texts: DataFrame, n_words: int) -> DataFrame:
+    """set_id, n, fragments for texts (text, set_id) whose set has that id.
+
+    The fragments cut the set by ranges of the global order. They hold 32-bit
+    hashes, which serve to count overlaps between two sets.
+    """
+    borders = np.array([_BORDER, *np.linspace(_BORDER, 2**63, FRAGMENTS)[1:-1]]).astype(np.int64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                found = [(i, s) for i, s in zip(part.column("set_id").to_pylist(), _sets(part, n_words))
+                         if _set_id(s) == i]
+                pieces = [p for _, s in found for p in np.split(s.astype(np.int32), np.searchsorted(s, borders))]
+                ends = pa.array(np.arange(0, len(pieces) + 1, FRAGMENTS, dtype=np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([i for i, _ in found], pa.int64()), pa.array([len(s) for _, s in found], pa.int32()),
+                     pa.ListArray.from_arrays(ends, lists(pieces, pa.int32()))], ["set_id", "n", "fragments"])
+
+    return texts.mapInArrow(run, "set_id long, n int, fragments array<array<int>>").dropDuplicates(["set_id"])
+
+
+def _sets(part: pa.RecordBatch, n_words: int) -> list[np.ndarray]:
+    """The sorted n-gram hashes of each text of a batch."""
+    words = words_of(part.column("text"))
+    hashes = words.hashes(lower=True)
+    grams, sets = windows(hashes, n_words).view(np.int64), []
+    for first, stop in zip(words.rows[:-1], words.rows[1:]):
+        if stop - first >= n_words:
+            sets.append(np.unique(grams[first:stop - n_words + 1]))
+        elif stop > first:
+            whole = windows(hashes[first:stop], int(stop - first))
+            sets.append(mix(whole + np.uint64(stop - first)).view(np.int64))
+        else:
+            sets.append(np.zeros(0, np.int64))
+    return sets
+
+
+def _set_id(own: np.ndarray) -> int | None:
+    digest = hashlib.blake2b(own.tobytes(), digest_size=8).digest()
+    return int.from_bytes(digest, "little", signed=True) if len(own) else None
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
@@ -156,21 +180,22 @@ def _links(sets: DataFrame, prefixes: DataFrame, percent: int, store: StageStore
     """Links a, b between set ids that connect all sets which belong together."""
     spread = F.pmod(F.xxhash64("set_id"), F.lit(PIVOTS))
     pivots = (prefixes.groupBy("token", spread.alias("part"))
-              .agg(F.min(F.struct("own", "set_id", "n")).alias("pivot"))
-              .select("token", F.col("pivot.set_id").alias("other"), F.col("pivot.n").alias("other_n")))
-    near = _pairs(prefixes.join(pivots, "token"), percent)
+              .agg(F.min(F.struct("own", "set_id", "n", "at")).alias("pivot"))
+              .select("token", F.col("pivot.set_id").alias("other"), F.col("pivot.n").alias("other_n"),
+                      F.col("pivot.at").alias("other_at")))
+    near = _pairs(prefixes.join(pivots, "token").where(_feasible(percent)), percent)
     first = store.put("links", _similar(near, sets, percent))
 
     # Sets that still have candidates in another component are few. For them
     # all n-grams are ordered by frequency, which leaves hardly a pair to count.
     group = store.put("groups", components(first))
     outside, others = _across(prefixes, group)
-    apart = _feasible(percent)
+    apart = _feasible(percent) & F.expr("component <> other_component")
     meet = (outside["token"] == others["token"]) & apart
     open_ids = (outside.join(others, meet, "left_semi").select("set_id")
                 .union(others.join(outside, meet, "left_semi").select("other")))
     open_sets = store.put("open", sets.join(open_ids.distinct(), "set_id", "left_semi").select(
-        "set_id", "n", F.concat("ordered", F.flatten("fragments").cast("array<bigint>")).alias("ordered"),
+        "set_id", "n", F.flatten("fragments").cast("array<bigint>").alias("ordered"),
         F.array().cast("array<bigint>").alias("late")))
     outside, others = _across(store.put("open_prefixes", _prefixes(open_sets, percent)), group)
     rest = _pairs(outside.join(others, "token").where(apart), percent)
@@ -191,14 +216,13 @@ def _across(prefixes: DataFrame, group: DataFrame) -> tuple[DataFrame, DataFrame
 
 
 def _feasible(percent: int) -> Column:
-    """Whether two sets of different components can be similar if this is their first common n-gram.
+    """Whether two sets can be similar if this is their first common n-gram.
 
     Before it they have none in common, so what follows must suffice. Every
     similar pair passes at its first common n-gram.
     """
     follows = 1 + F.least(F.expr("n - at"), F.expr("other_n - other_at"))
-    return (follows * (100 + percent) >= percent * (F.col("n") + F.col("other_n"))) \
-        & F.expr("component <> other_component")
+    return follows * (100 + percent) >= percent * (F.col("n") + F.col("other_n"))
 
 
 def _pairs(rows: DataFrame, percent: int) -> DataFrame:
@@ -213,10 +237,8 @@ def _pairs(rows: DataFrame, percent: int) -> DataFrame:
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose overlap, summed over fragments, reaches the similarity."""
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    pieces = (sets.select("set_id", "ordered", "fragments").join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
-              .select("set_id", F.posexplode(F.concat(
-                  F.array("ordered"), F.col("fragments").cast("array<array<bigint>>")))
-                  .alias("fragment", "tokens")).where("size(tokens) > 0"))
+    pieces = (sets.join(wanted, "set_id", "left_semi")
+              .select("set_id", F.posexplode("fragments").alias("fragment", "tokens")).where("size(tokens) > 0"))
     left = pieces.select(F.col("set_id").alias("a"), "fragment", F.col("tokens").alias("x"))
     right = pieces.select(F.col("set_id").alias("b"), "fragment", F.col("tokens").alias("y"))
     common: Column = F.size(F.array_intersect("x", "y"))
