@@ -20,7 +20,7 @@ found, though not every link is listed.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -54,11 +54,16 @@ def shingle_components(docs: DataFrame, n_words: int = N_WORDS, percent: int = P
     sets = store.put("sets", shingle_sets(docs.select("doc_id", "text"), n_words, percent))
     named = sets.where("doc_id is not null and set_id is not null").drop("doc_id")
     prefixes = store.put("prefixes", _prefixes(named, percent))
-    first = (sets.where("doc_id is not null and set_id is not null").groupBy("set_id")
-             .agg(F.min("doc_id").alias("doc_id")).join(prefixes, "set_id", "left_semi"))
-    texts = possible_matches(docs.select("doc_id", "text"), first, "doc_id").join(first, "doc_id")
-    fragments = store.put("fragments", set_fragments(texts, n_words))
-    groups = components(_links(fragments, prefixes, percent, store))
+    named_by = (sets.where("doc_id is not null and set_id is not null")
+                .groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
+
+    def fragments(ids: DataFrame, name: str) -> DataFrame:
+        """The whole sets with these ids, made again from one text each."""
+        wanted = named_by.join(ids.distinct(), "set_id", "left_semi")
+        texts = possible_matches(docs.select("doc_id", "text"), wanted, "doc_id").join(wanted, "doc_id")
+        return store.put(name, set_fragments(texts, n_words))
+
+    groups = components(_links(prefixes, fragments, percent, store))
 
     owners = (sets.where("doc_id is not null and set_id is not null")
               .groupBy("set_id").agg(F.min("doc_id").alias("owner"))
@@ -125,7 +130,7 @@ def set_fragments(texts: DataFrame, n_words: int) -> DataFrame:
                     [pa.array([i for i, _ in found], pa.int64()), pa.array([len(s) for _, s in found], pa.int32()),
                      pa.ListArray.from_arrays(ends, lists(pieces, pa.int32()))], ["set_id", "n", "fragments"])
 
-    return texts.mapInArrow(run, "set_id long, n int, fragments array<array<int>>").dropDuplicates(["set_id"])
+    return texts.mapInArrow(run, "set_id long, n int, fragments array<array<int>>")
 
 
 def _sets(part: pa.RecordBatch, n_words: int) -> list[np.ndarray]:
@@ -176,15 +181,16 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
                     (F.col("alone") / F.col("n")).alias("own")))
 
 
-def _links(sets: DataFrame, prefixes: DataFrame, percent: int, store: StageStore) -> DataFrame:
+def _links(prefixes: DataFrame, fragments: Callable[[DataFrame, str], DataFrame], percent: int,
+           store: StageStore) -> DataFrame:
     """Links a, b between set ids that connect all sets which belong together."""
     spread = F.pmod(F.xxhash64("set_id"), F.lit(PIVOTS))
     pivots = (prefixes.groupBy("token", spread.alias("part"))
               .agg(F.min(F.struct("own", "set_id", "n", "at")).alias("pivot"))
               .select("token", F.col("pivot.set_id").alias("other"), F.col("pivot.n").alias("other_n"),
                       F.col("pivot.at").alias("other_at")))
-    near = _pairs(prefixes.join(pivots, "token").where(_feasible(percent)), percent)
-    first = store.put("links", _similar(near, sets, percent))
+    near = store.put("near", _pairs(prefixes.join(pivots, "token").where(_feasible(percent)), percent))
+    first = store.put("links", _similar(near, fragments(_ends(near), "near_sets"), percent))
 
     # Sets that still have candidates in another component are few. For them
     # all n-grams are ordered by frequency, which leaves hardly a pair to count.
@@ -194,12 +200,13 @@ def _links(sets: DataFrame, prefixes: DataFrame, percent: int, store: StageStore
     meet = (outside["token"] == others["token"]) & apart
     open_ids = (outside.join(others, meet, "left_semi").select("set_id")
                 .union(others.join(outside, meet, "left_semi").select("other")))
-    open_sets = store.put("open", sets.join(open_ids.distinct(), "set_id", "left_semi").select(
+    whole = fragments(open_ids, "open_sets")
+    open_sets = whole.select(
         "set_id", "n", F.flatten("fragments").cast("array<bigint>").alias("ordered"),
-        F.array().cast("array<bigint>").alias("late")))
+        F.array().cast("array<bigint>").alias("late"))
     outside, others = _across(store.put("open_prefixes", _prefixes(open_sets, percent)), group)
     rest = _pairs(outside.join(others, "token").where(apart), percent)
-    return first.union(_similar(rest, sets, percent))
+    return first.union(_similar(rest, whole, percent))
 
 
 def _across(prefixes: DataFrame, group: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -234,15 +241,18 @@ def _pairs(rows: DataFrame, percent: int) -> DataFrame:
                                    (F.col("n") + F.col("other_n")).cast("long").alias("sizes")).distinct()
 
 
+def _ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("set_id")).union(pairs.select("b"))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose overlap, summed over fragments, reaches the similarity."""
-    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    pieces = (sets.join(wanted, "set_id", "left_semi")
-              .select("set_id", F.posexplode("fragments").alias("fragment", "tokens")).where("size(tokens) > 0"))
+    pieces = sets.select("set_id", F.posexplode("fragments").alias("fragment", "tokens")).where("size(tokens) > 0")
     left = pieces.select(F.col("set_id").alias("a"), "fragment", F.col("tokens").alias("x"))
     right = pieces.select(F.col("set_id").alias("b"), "fragment", F.col("tokens").alias("y"))
-    common: Column = F.size(F.array_intersect("x", "y"))
+    # A set can occur twice where rows repeat, so each fragment counts once.
     counted = (pairs.join(left, "a").join(right, ["b", "fragment"])
-               .select("a", "b", "sizes", common.alias("common"))
+               .select("a", "b", "sizes", "fragment", F.size(F.array_intersect("x", "y")).alias("common"))
+               .groupBy("a", "b", "sizes", "fragment").agg(F.max("common").alias("common"))
                .groupBy("a", "b", "sizes").agg(F.sum("common").alias("common")))
     return counted.where(100 * F.col("common") >= percent * (F.col("sizes") - F.col("common"))).select("a", "b")
