@@ -204,21 +204,30 @@ def _links(prefixes: DataFrame, fragments: Callable[[DataFrame, str], DataFrame]
     open_sets = whole.select(
         "set_id", "n", F.flatten("fragments").cast("array<bigint>").alias("ordered"),
         F.array().cast("array<bigint>").alias("late"))
-    outside, others = _across(store.put("open_prefixes", _prefixes(open_sets, percent)), group)
+    open_prefixes = store.put("open_prefixes", _prefixes(open_sets, percent))
+    outside, others = _across(open_prefixes, group)
+    # First again with central sets alone, from the components next to each set.
+    central = (others.groupBy("token", F.pmod(F.xxhash64("other"), F.lit(PIVOTS)).alias("part"))
+               .agg(F.min(F.struct("other_own", "other", "other_n", "other_at", "other_component")).alias("pivot"))
+               .select("token", "pivot.*"))
+    second = store.put("more_links", first.union(
+        _similar(_pairs(outside.join(central, "token").where(apart), percent), whole, percent)))
+    outside, others = _across(open_prefixes, store.put("more_groups", components(second)))
     rest = _pairs(outside.join(others, "token").where(apart), percent)
-    return first.union(_similar(rest, whole, percent))
+    return second.union(_similar(rest, whole, percent))
 
 
 def _across(prefixes: DataFrame, group: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Prefix rows outside their n-gram's largest component, and all rows to meet them."""
     placed = (prefixes.join(group, F.col("set_id") == F.col("node"), "left")
-              .select("token", "set_id", "n", "at", F.coalesce("component", "set_id").alias("component")))
+              .select("token", "set_id", "n", "at", "own", F.coalesce("component", "set_id").alias("component")))
     main = (placed.groupBy("token", "component").agg(F.count("*").alias("members"))
             .groupBy("token").agg(F.count("*").alias("parts"),
                                   F.max_by("component", F.struct("members", "component")).alias("main"))
             .where("parts > 1").select("token", "main"))
     others = placed.select("token", F.col("set_id").alias("other"), F.col("n").alias("other_n"),
-                           F.col("at").alias("other_at"), F.col("component").alias("other_component"))
+                           F.col("at").alias("other_at"), F.col("own").alias("other_own"),
+                           F.col("component").alias("other_component"))
     return placed.join(main, "token").where("component <> main").drop("main"), others
 
 
