@@ -16,59 +16,48 @@ VESSEL_STATUSES = (
     "Broken Up",
 )
 
-# Name, code in brackets, a dash (hyphen, en or em dash), type, status, then
-# optional tonnages with thousands commas and decimals. Anchored at the start
-# only: trailing text is ignored.
-_TONNAGE = r"(\d+(?:,\d{3})*(?:\.\d+)?)"
-VESSEL_PATTERN = (
-    r"(?U)^(.+?)\s*\((\d+)\)\s*[-–—]\s*(.+?),\s*("
-    + "|".join(VESSEL_STATUSES)
-    + r")(?:,\s*" + _TONNAGE + r"\s*dwt)?(?:,\s*" + _TONNAGE + r"\s*gt)?"
-)
-
 VESSEL_FIELDS = ("vessel_name", "vessel_code", "vessel_type",
                  "in_service_commission", "dwt", "gt")
 
 
-# Field separator for the one-pass extraction; a control character that
-# cannot occur in a vessel cell's fields.
-_SEP = "\u0001"
-_RECORD = _SEP.join(f"${i}" for i in range(1, 7))
+# A cell opens with the code in brackets and a dash (hyphen, en or em dash)
+# after at least one character of name; its status follows a comma.
+_CODE_AND_DASH = r"(?sU)(?<=.)\((\d+)\)\s*[-\u2013\u2014]"
+_BEFORE_STATUS = r"(?sU)(?<=.),\s*(?=" + "|".join(VESSEL_STATUSES) + ")"
 
 
-def _number(text: Column) -> Column:
-    return F.regexp_replace(F.nullif(text, F.lit("")), ",", "").try_cast("double")
+def _leading_amount(text: Column, unit: str) -> tuple[Column, Column]:
+    """The number in a text that opens with ``, n unit``, and what follows it."""
+    amount = rf"(?sU)^,\s*(\d+(,\d\d\d)*(\.\d+)?)\s*{unit}"
+    digits = F.nullif(F.regexp_extract(text, amount, 1), F.lit(""))
+    return F.translate(digits, ",", "").try_cast("double"), F.regexp_replace(text, amount, "")
 
 
 def parse_vessel(raw: Column, stripped: bool = False) -> Column:
     """A struct of the six vessel fields parsed from a vessel cell.
 
-    Without a match the name is the stripped text and the other fields are
-    null; a null cell gives a null struct. ``stripped`` says the text is
-    already stripped.
-
-    The pattern runs once per cell: a match is rewritten to its six groups
-    joined by a separator and split; text that does not match comes back
-    unchanged, as a single part. The parts are bound once (as the element of
-    a one-element array) so the fields do not re-run the expression.
+    The cell is cut at its code, then at its status; tonnages are read off the
+    rest in order. Without a code, a dash and a known status the name is the
+    stripped text and the other fields are null; a null cell gives a null
+    struct. ``stripped`` says the text is already stripped.
     """
-    s = raw if stripped else strip(raw)
-    record = F.regexp_replace(s, "(?s)" + VESSEL_PATTERN + ".*", _RECORD)
-
-    def fields(parts: Column) -> Column:
-        matched = F.size(parts) == 6
-
-        def group(i: int) -> Column:
-            return F.get(parts, i - 1)
-
+    cell = raw if stripped else strip(raw)
+
+    def fields(cut: Column) -> Column:
+        ending = F.get(cut["tail"], 1)
+        status = F.coalesce(*[F.when(ending.startswith(s), s) for s in VESSEL_STATUSES])
+        dwt, rest = _leading_amount(F.substring(ending, F.length(status) + 1, F.length(ending)), "dwt")
+        gt, _ = _leading_amount(rest, "gt")
+        known = status.isNotNull()
         return F.struct(
-            F.when(matched, strip(group(1))).otherwise(group(1)).alias("vessel_name"),
-            F.when(matched, group(2)).alias("vessel_code"),
-            F.when(matched, strip(group(3))).alias("vessel_type"),
-            F.when(matched, group(4)).alias("in_service_commission"),
-            F.when(matched, _number(group(5))).alias("dwt"),
-            F.when(matched, _number(group(6))).alias("gt"),
-        )
-
-    parsed = F.get(F.transform(F.array(F.split(record, _SEP, -1)), fields), 0)
-    return F.when(raw.isNotNull(), parsed)
+            F.when(known, strip(F.get(cut["head"], 0))).otherwise(cut["cell"]).alias("vessel_name"),
+            F.when(known, cut["code"]).alias("vessel_code"),
+            F.when(known, strip(F.get(cut["tail"], 0))).alias("vessel_type"),
+            status.alias("in_service_commission"),
+            F.when(known, dwt).alias("dwt"), F.when(known, gt).alias("gt"))
+
+    head = F.split(cell, _CODE_AND_DASH, 2)
+    cut = F.struct(cell.alias("cell"), head.alias("head"), F.regexp_extract(cell, _CODE_AND_DASH, 1).alias("code"),
+                   F.split(F.get(head, 1), _BEFORE_STATUS, 2).alias("tail"))
+    # The one-element array binds the parts once for all fields.
+    return F.when(raw.isNotNull(), F.get(F.transform(F.array(cut), fields), 0))

@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.text import normalize_location, strip
 
-# Dictionaries up to this size are inlined as an ordered CASE chain (no join,
-# no shuffle); larger ones are matched with an equi-join on prefixes.
-INLINE_DICTIONARY_LIMIT = 512
-
 
 def anchorage_text(details: Column, stripped: bool = False) -> Column:
     """The stripped details text when it starts with 'at ' in any case, else null."""
@@ -24,52 +20,26 @@ def matching_key(port_raw: Column) -> Column:
     return F.when(n.startswith("at"), F.substring(n, 3, 1 << 30)).otherwise(n)
 
 
-def _load_dictionary(dictionary: DataFrame, limit: int) -> list | None:
-    rows = (dictionary.select("priority", "prefix", "port")
-            .where(F.col("prefix").isNotNull())
-            .limit(limit + 1).collect())
-    if len(rows) > limit:
-        return None
-    return sorted(rows, key=lambda r: (r["priority"], r["prefix"]))
-
-
 def match_ports(df: DataFrame, details_col: str, dictionary: DataFrame,
-                inline_limit: int = INLINE_DICTIONARY_LIMIT, stripped: bool = False) -> DataFrame:
+                stripped: bool = False) -> DataFrame:
     """Add ``port_raw`` and ``port_matched`` for every row.
 
     ``port_raw`` is the stripped details text if it starts with 'at ', else
     null. ``port_matched`` is the port of the smallest-priority dictionary
-    prefix that starts the matching key, else null. The dictionary's size is
-    checked before it is inlined.
+    prefix that starts the matching key, else null; an empty prefix starts
+    every key. Each distinct text is resolved once, by joining all of its
+    prefixes to the dictionary, so the work grows with the texts, not with the
+    lines or with the dictionary.
     """
     out = df.withColumn("port_raw", anchorage_text(F.col(details_col), stripped))
-    out = out.withColumn("_key", matching_key(F.col("port_raw")))
-    entries = _load_dictionary(dictionary, inline_limit)
-    if entries is not None:
-        key = F.col("_key")
-        chain = None
-        for r in entries:
-            cond = key.startswith(F.lit(r["prefix"]))
-            chain = F.when(cond, F.lit(r["port"])) if chain is None else chain.when(cond, F.lit(r["port"]))
-        matched = chain if chain is not None else F.lit(None).cast("string")
-        return (out.withColumn("port_matched", F.when(F.col("port_raw").isNotNull(), matched))
-                .drop("_key"))
-    return _match_by_join(out, dictionary)
-
-
-def _match_by_join(out: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Exact prefix matching for a large dictionary.
-
-    Each distinct matching key is expanded to all of its prefixes and
-    equi-joined to the dictionary; the smallest priority wins. Work grows with distinct location texts, not with lines.
-    """
-    dict_ = dictionary.select("prefix", "port", "priority")
-    keys = out.where(F.col("_key").isNotNull()).select("_key").distinct()
-    candidates = keys.select(
-        "_key", F.explode(F.sequence(F.lit(1), F.length("_key"))).alias("_len"),
-    ).select("_key", F.expr("substring(_key, 1, _len)").alias("prefix"))
-    best = (candidates.join(dict_, "prefix")
-            .groupBy("_key").agg(F.min_by("port", "priority").alias("_port")))
-    return (out.join(best, "_key", "left")
-            .withColumn("port_matched", F.when(F.col("port_raw").isNotNull(), F.col("_port")))
-            .drop("_key", "_port"))
+    # Lines without a location get keys of their own, which match nothing and
+    # spread over all tasks.
+    none = F.concat(F.lit("\u0000"), F.monotonically_increasing_id().cast("string"))
+    out = out.withColumn("_key", F.when(F.col("port_raw").isNotNull(), matching_key(F.col("port_raw"))).otherwise(none))
+    texts = (df.select(anchorage_text(F.col(details_col), stripped).alias("text")).where("text is not null")
+             .select(matching_key(F.col("text")).alias("_key")).distinct())
+    prefixes = texts.select("_key", F.explode(F.sequence(F.lit(0), F.length("_key"))).alias("_length"))
+    best = (prefixes.withColumn("prefix", F.expr("substring(_key, 1, _length)"))
+            .join(dictionary.select("prefix", "port", "priority"), "prefix")
+            .groupBy("_key").agg(F.min_by("port", "priority").alias("port_matched")))
+    return out.join(best, "_key", "left").drop("_key")

@@ -28,9 +28,25 @@ stripped AS (
 vessel AS (
     SELECT *, {strip(vessel_filled)} AS s_vessel FROM stripped
 ),
+-- A vessel cell is cut at its code and dash, then at its status.
+opened AS (
+    SELECT *, regexp_extract(substr(s_vessel, 2), '{code_and_dash}') AS v_open FROM vessel
+),
+named AS (
+    SELECT *, substr(s_vessel, strpos(substr(s_vessel, 2), v_open) + 1 + length(v_open)) AS v_rest FROM opened
+),
+closed AS (
+    SELECT *, CASE WHEN v_open <> '' THEN regexp_extract(substr(v_rest, 2), '{status}') END AS v_close FROM named
+),
+cut AS (
+    SELECT *, substr(v_rest, strpos(substr(v_rest, 2), v_close) + 1 + length(v_close)) AS v_tail,
+           substr(s_vessel, 1, strpos(substr(s_vessel, 2), v_open)) AS v_name,
+           substr(v_rest, 1, strpos(substr(v_rest, 2), v_close)) AS v_type,
+           coalesce(v_close <> '', false) AS v_ok
+    FROM closed
+),
 parsed AS (
     SELECT *,
-           regexp_matches(s_vessel, '{vessel_pattern}') AS v_ok,
            CASE WHEN regexp_full_match(s_start, '{iso}') THEN try_strptime(s_start, '%Y-%m-%d %H:%M:%S')
                 WHEN regexp_full_match(s_start, '{dmy}') THEN try_strptime(s_start, '%d %b %Y %H:%M')
            END AS start_dt,
@@ -39,17 +55,18 @@ parsed AS (
            END AS end_dt,
            CASE WHEN starts_with(lower(s_details), 'at ') THEN s_details END AS port_raw,
            {strip(replace(replace(s_draught, ' m', ''), 'm', ''))} AS s_draught2
-    FROM vessel
+    FROM cut
 ),
 typed AS (
     SELECT *,
-           CASE WHEN v_ok THEN {strip(regexp_extract(s_vessel, '{vessel_pattern}', 1))}
+           CASE WHEN v_ok THEN {strip(v_name)}
                 ELSE s_vessel END AS vessel_name,
-           CASE WHEN v_ok THEN regexp_extract(s_vessel, '{vessel_pattern}', 2) END AS vessel_code,
-           CASE WHEN v_ok THEN {strip(regexp_extract(s_vessel, '{vessel_pattern}', 3))} END AS vessel_type,
-           CASE WHEN v_ok THEN regexp_extract(s_vessel, '{vessel_pattern}', 4) END AS in_service_commission,
-           CASE WHEN v_ok THEN TRY_CAST(replace(nullif(regexp_extract(s_vessel, '{vessel_pattern}', 5), ''), ',', '') AS DOUBLE) END AS dwt,
-           CASE WHEN v_ok THEN TRY_CAST(replace(nullif(regexp_extract(s_vessel, '{vessel_pattern}', 6), ''), ',', '') AS DOUBLE) END AS gt,
+           CASE WHEN v_ok THEN regexp_extract(v_open, '[0-9]+') END AS vessel_code,
+           CASE WHEN v_ok THEN {strip(v_type)} END AS vessel_type,
+           CASE WHEN v_ok THEN regexp_extract(v_close, '{status}', 1) END AS in_service_commission,
+           CASE WHEN v_ok THEN TRY_CAST(replace(regexp_extract(v_tail, '{amount}dwt', 1), ',', '') AS DOUBLE) END AS dwt,
+           CASE WHEN v_ok THEN TRY_CAST(replace(regexp_extract(regexp_replace(v_tail, '{amount}dwt', ''),
+                '{amount}gt', 1), ',', '') AS DOUBLE) END AS gt,
            CASE WHEN regexp_full_match(s_draught2, '{decimal}') THEN TRY_CAST(s_draught2 AS DOUBLE) END AS draught,
            CAST(coalesce(operation = 'Anchorage', false) AS INTEGER) AS is_anchorage,
            CAST(coalesce(operation = 'STS - Bunkering', false) AS INTEGER) AS is_sts,
