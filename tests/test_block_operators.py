@@ -9,9 +9,10 @@ repeated keys and ties.
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.operators.dedup import rank_in_groups
-from tidewater.operators.ordering import sequence_log
+from tidewater.operators.ordering import BYTES_PER_PARTITION, estimated_bytes, sequence_log, shuffle_width
 
 
 def _random_log(seed: int, n_sheets: int, n_lines: int) -> list[tuple]:
@@ -65,5 +66,21 @@ def test_rank_in_groups_matches_sequential(spark, seed, block_size):
     # One key holds most rows, as a hot group would.
     rows = [(rnd.choice(keys) if rnd.random() < 0.4 else "hot", rnd.randint(0, 3), i) for i in range(120)]
     df = spark.createDataFrame(rows, "k string, score int, id bigint")
-    got = {r["id"]: r["dup_rank"] for r in rank_in_groups(df, ["k"], "score", "id", block_size).collect()}
-    assert got == _sequential_ranks(rows)
+    ranked = rank_in_groups(df, ["k"], "score", "id", block_size).collect()
+    assert {r["id"]: r["dup_rank"] for r in ranked} == _sequential_ranks(rows)
+    for r in ranked:
+        group = [score for key, score, _ in rows if key == r["k"]]
+        assert (r["group_size"], r["n_scored"]) == (len(group), sum(s > 0 for s in group))
+
+
+def test_shuffle_width_follows_the_input():
+    assert shuffle_width(45 << 20, 8) == 8
+    assert shuffle_width(100 << 40, 200) == (100 << 40) // BYTES_PER_PARTITION
+    assert shuffle_width((1 << 63) - 1, 200) == 200
+
+
+def test_size_estimate_adds_up_over_joins(spark, tmp_path):
+    spark.range(20000).write.parquet(str(tmp_path / "t"))
+    table = spark.read.parquet(str(tmp_path / "t"))
+    joined = table.join(table.withColumnRenamed("id", "other"), F.col("id") == F.col("other"))
+    assert 0 < estimated_bytes(table) <= estimated_bytes(joined) <= 2 * estimated_bytes(table)

@@ -6,9 +6,9 @@ band join for the time windows), a different formulation from the Spark plans.
 
 import pytest
 
-from tests.helpers import assert_same_rows, data_dir
+from tests.helpers import assert_same_rows, data_dir, duckdb_rows
 from tidewater import jobs
-from tidewater.sql import oracle_queries
+from tidewater.sql import N_SLOTS, oracle_queries, read_sql
 
 SQL = oracle_queries()
 # On the table copy with nulls, repeated rows and keys, the queries that carry
@@ -30,4 +30,5 @@ def test_query_matches_sql(spark, name):
 def test_query_matches_sql_on_odd_rows(spark, name):
     folder = data_dir("odd")
     df = getattr(jobs, name)(spark, folder)
-    assert_same_rows(df, folder, SQL[name])
+    largest = duckdb_rows(folder, SQL["max_sts_slots"])[1][0][0]
+    assert_same_rows(df, folder, read_sql(name, max(N_SLOTS, largest)))

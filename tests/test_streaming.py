@@ -85,3 +85,11 @@ def test_job_reads_table_folder(spark, tmp_path):
     out = jobs.stream_status_hours(spark, data_dir("sf0.001"), out_dir=str(tmp_path / "s"))
     again = jobs.stream_status_hours(spark, data_dir("sf0.001"), out_dir=str(tmp_path / "s"))
     assert sorted(out.collect()) == sorted(again.collect())
+
+
+def test_job_reads_a_table_of_part_files(spark, tmp_path):
+    for name, job in (("anchorage_status", jobs.stream_status_hours),
+                      ("weather_forecast", jobs.stream_forecast_hours)):
+        table = spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{name}.parquet"))
+        table.repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+        assert_same_rows(job(spark, str(tmp_path)), data_dir("sf0.001"), read_sql(job.__name__))

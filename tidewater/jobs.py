@@ -20,8 +20,8 @@ from tidewater.operators import audits, quality
 from tidewater.operators.dedup import flag_duplicate_rows as _flag_duplicate_rows
 from tidewater.operators.ports import match_ports as _match_ports
 from tidewater.operators.series import (clean_forecast, clean_status, collapse_forecast as _collapse_forecast,
-                                        collapse_status as _collapse_status)
-from tidewater.operators.transactions import TX, slot_summary, transaction_rollup
+                                        collapse_status as _collapse_status, unusable_rows)
+from tidewater.operators.transactions import MIN_SLOTS, TX, slot_summary, transaction_rollup
 from tidewater.operators.transactions import resolve_ports as _resolve_ports
 from tidewater.operators.windows import hour_grid, probe_timestamp
 from tidewater.plans import enrich as enrich_plan
@@ -34,13 +34,11 @@ from tidewater.sources.log_sheets import LOG_COLUMNS, data_lines
 from tidewater.session import new_run_folder
 from tidewater.sources.stages import StageStore
 from tidewater.sources.stata import export_stata_files, format_dates, read_stata_files
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import read_table, table_path
 from tidewater.streaming.log_ingest import RowTableStore, ingest_sheets
 from tidewater.streaming.hourly import (HourlyTable, forecast_hour_updates, read_file_stream,
                                         run_hourly_stream, status_hour_updates)
 
-N_SLOTS = tx_plan.DEFAULT_SLOTS
-
 # Constraint propagation grows without bound on the wide slot projection
 # (54 aliased columns over one array); it only infers extra not-null filters.
 _SQL_SETTINGS = {"spark.sql.constraintPropagation.enabled": "false"}
@@ -87,9 +85,16 @@ def _rows(spark: SparkSession, folder: str, store: StageStore | None = None) ->
     return store.put("rows", rows)
 
 
+def _duplicate_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Key columns of the transactions that take part in deduplication, written once."""
+    store = StageStore(spark)
+    tx = tx_plan.transactions_with_slots(_rows(spark, folder, store))
+    return store.put("candidates", tx_plan.duplicate_candidates(tx))
+
+
 def _transactions(spark: SparkSession, folder: str, store: StageStore | None = None) -> DataFrame:
     store = store or StageStore(spark)
-    tx = tx_plan.build_transactions(_rows(spark, folder, store), N_SLOTS)
+    tx = tx_plan.build_transactions(_rows(spark, folder, store))
     return store.put("transactions", tx)
 
 
@@ -171,9 +176,16 @@ def flag_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     return _flag_duplicate_rows(seq, DUPLICATE_LINE_KEY).select("row_id", "is_duplicate")
 
 
-def preprocess_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed row table, one row per data line."""
-    return _rows(spark, folder)
+def preprocess_log(spark: SparkSession, folder: str, audit_dir: str | None = None) -> DataFrame:
+    """The typed row table, one row per data line.
+
+    Also writes the audits of lines moved into the next day by rounding, of
+    anchorage texts without a match and of repeated lines, each to its own
+    folder under ``audit_dir`` (default: a fresh run folder).
+    """
+    rows = _rows(spark, folder)
+    reporting.write_audit_tables(reporting.row_audits(rows), audit_dir or new_run_folder(spark, "audits"))
+    return rows
 
 
 # -- transaction stage ----------------------------------------------------
@@ -236,20 +248,18 @@ def last_sts_end(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per surviving transaction, with nine numbered transfer slots."""
+    """One row per surviving transaction, with numbered transfer slots, nine or more."""
     return _transactions(spark, folder)
 
 
 def rank_duplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Rank of every candidate within its duplicate group; 1 is kept."""
-    return tx_plan.rank_duplicate_transactions(
-        tx_plan.transactions_before_dedup(_rows(spark, folder), N_SLOTS))
+    return tx_plan.rank_duplicate_transactions(_duplicate_candidates(spark, folder))
 
 
 def classify_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Duplicate groups labelled real or shell, with the kept member marked."""
-    return tx_plan.classify_duplicate_groups(
-        tx_plan.transactions_before_dedup(_rows(spark, folder), N_SLOTS))
+    return tx_plan.classify_duplicate_groups(_duplicate_candidates(spark, folder))
 
 
 # -- audits ---------------------------------------------------------------
@@ -285,9 +295,11 @@ def audit_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_duplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Members of duplicate transaction groups with their class."""
-    before = tx_plan.transactions_before_dedup(_rows(spark, folder), N_SLOTS)
-    classes = tx_plan.classify_duplicate_groups(before)
-    return audits.audit_duplicate_transactions(before, classes, N_SLOTS)
+    store = StageStore(spark)
+    before = store.put("transactions_before_dedup",
+                       tx_plan.transactions_before_dedup(_rows(spark, folder, store)))
+    classes = tx_plan.classify_duplicate_groups(tx_plan.duplicate_candidates(before))
+    return audits.audit_duplicate_transactions(before, classes)
 
 
 def audit_multi_port(spark: SparkSession, folder: str) -> DataFrame:
@@ -297,12 +309,12 @@ def audit_multi_port(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_multi_sts(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions with more than one transfer."""
-    return audits.audit_multi_sts(_transactions(spark, folder), N_SLOTS)
+    return audits.audit_multi_sts(_transactions(spark, folder))
 
 
 def audit_repeated_supplier(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions where one supplier fills several slots."""
-    return audits.audit_repeated_supplier(_transactions(spark, folder), N_SLOTS)
+    return audits.audit_repeated_supplier(_transactions(spark, folder))
 
 
 # -- hourly series and windows --------------------------------------------
@@ -312,14 +324,23 @@ def read_closure_table(spark: SparkSession, folder: str) -> DataFrame:
     return closure_source.read_closure_table(read_table(spark, folder, "closure_rates"))
 
 
-def clean_status_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed and scored status reports."""
-    return clean_status(_status(spark, folder))
+def _set_unusable_aside(spark: SparkSession, clean: DataFrame, path: str | None) -> DataFrame:
+    unusable_rows(clean).write.mode("overwrite").parquet(path or new_run_folder(spark, "quarantine"))
+    return clean
 
 
-def clean_forecast_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed and scored forecasts."""
-    return clean_forecast(_forecast(spark, folder))
+def clean_status_series(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Typed and scored status reports.
+
+    Reports without a port, date or hour are also written to the folder
+    ``quarantine`` (default: a fresh run folder), for someone to look at.
+    """
+    return _set_unusable_aside(spark, clean_status(_status(spark, folder)), quarantine)
+
+
+def clean_forecast_series(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Typed and scored forecasts; unusable ones are also written to ``quarantine``."""
+    return _set_unusable_aside(spark, clean_forecast(_forecast(spark, folder)), quarantine)
 
 
 def collapse_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -385,25 +406,25 @@ def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_transaction_counts(spark: SparkSession, folder: str) -> DataFrame:
     rows = _rows(spark, folder)
-    return quality.transaction_counts(rows, tx_plan.build_transactions(rows, N_SLOTS))
+    return quality.transaction_counts(rows, tx_plan.build_transactions(rows))
 
 
 def check_sts_conservation(spark: SparkSession, folder: str) -> DataFrame:
     rows = _rows(spark, folder)
-    return quality.sts_conservation(rows, tx_plan.build_transactions(rows, N_SLOTS))
+    return quality.sts_conservation(rows, tx_plan.build_transactions(rows))
 
 
 def check_supplier_counts(spark: SparkSession, folder: str) -> DataFrame:
     rows = _rows(spark, folder)
-    return quality.supplier_count_mismatches(rows, tx_plan.build_transactions(rows, N_SLOTS))
+    return quality.supplier_count_mismatches(rows, tx_plan.build_transactions(rows))
 
 
 def check_duration_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.duration_total_mismatches(_transactions(spark, folder), N_SLOTS)
+    return quality.duration_total_mismatches(_transactions(spark, folder))
 
 
 def check_last_sts(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.last_sts_mismatches(_transactions(spark, folder), N_SLOTS)
+    return quality.last_sts_mismatches(_transactions(spark, folder))
 
 
 def check_ports(spark: SparkSession, folder: str) -> DataFrame:
@@ -442,8 +463,9 @@ def summarize_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Exact volume counters of the row and transaction stages."""
-    rows = _rows(spark, folder)
-    tx = tx_plan.build_transactions(rows, N_SLOTS)
+    store = StageStore(spark)
+    rows = _rows(spark, folder, store)
+    tx = store.put("transactions", tx_plan.build_transactions(rows))
     r = rows.agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.count_distinct(TX).cast("bigint").alias("n_transactions"),
@@ -455,7 +477,7 @@ def stage_counters(spark: SparkSession, folder: str) -> DataFrame:
     t = tx.agg(F.count(F.lit(1)).cast("bigint").alias("n_final"),
                F.count_distinct("port").cast("bigint").alias("n_ports"),
                F.count_if(F.col("port_multi_flag") == 1).cast("bigint").alias("n_multi_port"))
-    suppliers = (tx.select(F.explode(F.array(*[F.col(f"supplier{k}") for k in range(1, N_SLOTS + 1)]))
+    suppliers = (tx.select(F.explode(F.array(*[F.col(f"supplier{k}") for k in range(1, MIN_SLOTS + 1)]))
                            .alias("s"))
                  .agg(F.count_distinct("s").cast("bigint").alias("n_suppliers")))
     return quality.side_by_side(r, t, suppliers).select(
@@ -466,7 +488,7 @@ def stage_counters(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct vessels, suppliers, locations and transactions (HyperLogLog++)."""
     rows = _rows(spark, folder)
-    rsd = 0.02
+    rsd = 0.01  # an error of 5 percent is five standard deviations away
     return rows.agg(
         F.approx_count_distinct("vessel_code", rsd).cast("bigint").alias("n_vessel_codes"),
         F.approx_count_distinct("supplier_raw", rsd).cast("bigint").alias("n_suppliers"),
@@ -479,7 +501,7 @@ def approx_distinct_counters(spark: SparkSession, folder: str) -> DataFrame:
 def _run_stages(spark: SparkSession, folder: str, store: StageStore) -> dict[str, DataFrame]:
     """Row table, transactions before and after duplicate removal, each written once."""
     rows = _rows(spark, folder, store)
-    before = store.put("transactions_before_dedup", tx_plan.transactions_before_dedup(rows, N_SLOTS))
+    before = store.put("transactions_before_dedup", tx_plan.transactions_before_dedup(rows))
     final_tx = store.put("transactions", tx_plan.keep_best(before))
     return {"rows": rows, "before": before, "transactions": final_tx}
 
@@ -492,7 +514,7 @@ def write_audits(spark: SparkSession, folder: str, out_dir: str | None = None) -
     """
     store = StageStore(spark)
     st = _run_stages(spark, folder, store)
-    tables = reporting.audit_tables(st["rows"], st["before"], st["transactions"], N_SLOTS)
+    tables = reporting.audit_tables(st["rows"], st["before"], st["transactions"])
     return reporting.write_audit_tables(tables, out_dir or new_run_folder(spark, "audits"))
 
 
@@ -503,7 +525,7 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     final = store.put("final", enrich_plan.enrich(st["transactions"], _status(spark, folder),
                                                   _forecast(spark, folder)))
     return reporting.quality_report(st["rows"], st["transactions"], final,
-                                    _dictionary(spark, folder), N_SLOTS)
+                                    _dictionary(spark, folder))
 
 
 # -- streams --------------------------------------------------------------
@@ -512,8 +534,9 @@ def _stream_table(spark: SparkSession, folder: str, name: str, build, out_dir: s
                   files_per_trigger: int | None) -> DataFrame:
     base = out_dir or new_run_folder(spark, f"stream_{name}")
     schema = read_table(spark, folder, name).schema
-    source = read_file_stream(spark, folder, schema, glob=f"{name}.parquet",
-                              files_per_trigger=files_per_trigger)
+    # The braces make the path a pattern, which a stream may read whether the
+    # table is one file or a folder of part files.
+    source = read_file_stream(spark, table_path(folder, f"{{{name}}}"), schema, files_per_trigger)
     table = HourlyTable(f"{base}/table")
     run_hourly_stream(build(source), table, f"{base}/checkpoint")
     return table.current(spark)

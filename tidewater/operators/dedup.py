@@ -29,44 +29,39 @@ def flag_duplicate_rows(rows: DataFrame, keys: Sequence[str], id_col: str = "row
             .drop("_kept"))
 
 
-def null_safe_key(cols: Sequence[str]) -> list:
-    """Key expressions under which nulls compare equal in joins."""
-    out = []
-    for c in cols:
-        out.append(F.col(c).isNull().alias(f"_null_{c}"))
-        out.append(F.col(c).alias(c))
-    return out
-
-
 def best_per_group(df: DataFrame, keys: Sequence[str], score: str, id_col: str) -> DataFrame:
-    """Per key group: size, members with ``score`` > 0, and the winning id.
+    """Per key group the winning id: the highest ``score``, ties going to the lowest id.
 
-    The winner has the highest ``score``; ties go to the lowest id. All three
-    are partial aggregates, so skewed groups are combined map-side.
+    A partial aggregate, so skewed groups are combined map-side.
     """
     return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("group_size"),
-        F.count_if(F.col(score) > 0).alias("n_scored"),
         F.max(F.struct(F.col(score), (-F.col(id_col)).alias("_neg"))).alias("_best"),
-    ).select(*keys, "group_size", "n_scored", (-F.col("_best._neg")).alias("winner_id"))
+    ).select(*keys, (-F.col("_best._neg")).alias("winner_id"))
 
 
 def rank_in_groups(df: DataFrame, keys: Sequence[str], score: str, id_col: str,
                    block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """Add ``dup_rank``: position in the key group by ``score`` descending, then id ascending.
+    """Add ``dup_rank``, ``group_size`` and ``n_scored``.
+
+    ``dup_rank`` is the position in the key group by ``score`` descending, then
+    id ascending; ``n_scored`` counts the members with a ``score`` above 0.
 
     A two-level count keeps every task bounded even when one group holds a
     large share of all rows: members are cut into blocks of
     (score, id div block_size); a window over the block table gives each
-    block's offset within its group, and a window inside each block ranks
-    its members.
+    block's offset within its group and the group's size, and a window inside
+    each block ranks its members.
     """
     data = df.withColumn("_blk", F.floor(F.col(id_col) / F.lit(block_size)).cast("bigint"))
     part = [*keys, score, "_blk"]
     blocks = data.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
     before = (Window.partitionBy(*keys).orderBy(F.col(score).desc(), F.col("_blk"))
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = blocks.select(*part, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    group = Window.partitionBy(*keys)
+    scored = F.when(F.col(score) > 0, F.col("_n")).otherwise(0)
+    offsets = blocks.select(*part, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
+                            F.sum("_n").over(group).alias("group_size"),
+                            F.sum(scored).over(group).alias("n_scored"))
     in_block = Window.partitionBy(*part).orderBy(id_col)
     ranked = data.withColumn("_rn", F.row_number().over(in_block))
     cond = [ranked[c].eqNullSafe(offsets[c]) for c in part]
@@ -74,4 +69,5 @@ def rank_in_groups(df: DataFrame, keys: Sequence[str], score: str, id_col: str,
     return joined.select(
         *[ranked[c] for c in df.columns],
         (offsets["_off"] + ranked["_rn"]).cast("int").alias("dup_rank"),
+        offsets["group_size"], offsets["n_scored"],
     )

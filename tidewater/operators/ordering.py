@@ -30,24 +30,39 @@ MAX_BLOCK_SIZE = 1 << 20
 # Rough bytes of compressed input per log line, to turn the plan's size
 # estimate into a line count.
 _BYTES_PER_LINE = 40
+# Compressed input per task of the block shuffle, at most.
+BYTES_PER_PARTITION = 64 << 20
+UNKNOWN_BYTES = 1 << 60
 # Blocks per core aimed at, so that the block shuffle spreads over all cores
 # even when the size estimate is rough.
 _BLOCKS_PER_CORE = 16
 
 
+def estimated_bytes(lines: DataFrame) -> int:
+    """Size of the tables that ``lines`` reads, by the optimizer's estimate; costs no job.
+
+    The estimate of the whole plan won't do: it multiplies the sides of a join.
+    """
+    scans = lines._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(scans.apply(i).stats().sizeInBytes())) for i in range(scans.size()))
+
+
+def shuffle_width(size: int, configured: int) -> int:
+    """Partitions for the block shuffle: as configured, more where the input needs them.
+
+    Spark gives rows of unknown size, such as those made in memory, an estimate
+    of exabytes; they get the configured width.
+    """
+    return configured if size >= UNKNOWN_BYTES else max(configured, -(-size // BYTES_PER_PARTITION))
+
+
 def choose_block_size(lines: DataFrame) -> int:
     """Lines per block: enough blocks to keep every core busy, few enough to
     keep the block table small (at most total lines / 1,024 entries).
 
-    Uses the optimizer's size estimate of the input, which costs no job.
     """
-    spark = lines.sparkSession
-    try:
-        size = int(str(lines._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return MAX_BLOCK_SIZE
-    est_lines = max(size // _BYTES_PER_LINE, 1)
-    slots = max(spark.sparkContext.defaultParallelism, 1) * _BLOCKS_PER_CORE
+    est_lines = max(estimated_bytes(lines) // _BYTES_PER_LINE, 1)
+    slots = max(lines.sparkSession.sparkContext.defaultParallelism, 1) * _BLOCKS_PER_CORE
     block = est_lines // slots
     return int(min(max(block, MIN_BLOCK_SIZE), MAX_BLOCK_SIZE))
 
@@ -93,7 +108,8 @@ def sequence_log(lines: DataFrame, marker: str,
     running = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # An explicit partition count: adaptive execution would merge a small block
     # shuffle into very few tasks, and every line's parsing runs after it.
-    n_parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = shuffle_width(estimated_bytes(lines),
+                            int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     shuffled = data.repartition(n_parts, group_col, "_blk")
     if prepare is not None:
         shuffled = prepare(shuffled)

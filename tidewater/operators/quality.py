@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.transactions import TX
+from tidewater.operators.transactions import MIN_SLOTS, TX, slot_count
 from tidewater.operators.windows import DEFAULT_RADII
 
 
@@ -61,20 +61,20 @@ def supplier_count_mismatches(rows: DataFrame, tx: DataFrame) -> DataFrame:
             .select(TX, "raw_sts_count", F.col("final_supplier_n").cast("bigint")))
 
 
-def duration_total_mismatches(tx: DataFrame, n_slots: int) -> DataFrame:
-    """Total transfer hours that differ from the sum of slot hours by more than 0.01."""
-    slot_sum = sum(F.coalesce(F.col(f"duration_STS{k}"), F.lit(0)) for k in range(1, n_slots + 1))
+def duration_total_mismatches(tx: DataFrame) -> DataFrame:
+    """Total transfer hours that differ from the hours of the first nine slots by more than 0.01."""
+    slot_sum = sum(F.coalesce(F.col(f"duration_STS{k}"), F.lit(0)) for k in range(1, MIN_SLOTS + 1))
     return (tx.withColumn("slot_sum", slot_sum.cast("bigint"))
             .where(F.col("duration_STS").isNotNull()
                    & (F.abs(F.col("duration_STS") - F.col("slot_sum")) > 0.01))
             .select(TX, "duration_STS", "slot_sum"))
 
 
-def last_sts_mismatches(tx: DataFrame, n_slots: int) -> DataFrame:
+def last_sts_mismatches(tx: DataFrame) -> DataFrame:
     """Final transfer end that differs from the end of slot ``supplier_n`` (nulls equal)."""
     k = F.col("supplier_n").cast("int") - 1
-    dates = F.array(*[F.col(f"end_STS{i}") for i in range(1, n_slots + 1)])
-    hours = F.array(*[F.col(f"endhour_STS{i}") for i in range(1, n_slots + 1)])
+    dates = F.array(*[F.col(f"end_STS{i}") for i in range(1, slot_count(tx) + 1)])
+    hours = F.array(*[F.col(f"endhour_STS{i}") for i in range(1, slot_count(tx) + 1)])
     out = tx.where(F.col("supplier_n") > 0).select(
         TX, "supplier_n",
         F.get(dates, k).alias("expected_end_STS_final"),

@@ -9,6 +9,8 @@ gathered, so no list grows with the number of lines of a transaction.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,9 @@ ATTRIBUTE_COLUMNS = ("vessel_name", "vessel_code", "vessel_type",
                      "in_service_commission", "dwt", "gt", "draught")
 SLOT_FIELDS = ("supplier", "start_STS", "starthour_STS", "end_STS", "endhour_STS", "duration_STS")
 LIST_SEPARATOR = "; "
+# Slots that every wide transaction table has and that audits list; larger
+# transactions in the data widen the table.
+MIN_SLOTS = 9
 
 
 def first_known(col: str, order: str = "row_id") -> Column:
@@ -122,9 +127,8 @@ def attach_ports(tx: DataFrame, ports: DataFrame) -> DataFrame:
 def widen_slots(tx: DataFrame, n_slots: int) -> DataFrame:
     """Spread the slot array over numbered columns 1..n_slots.
 
-    Slots beyond ``n_slots`` get no columns of their own but still count in
-    ``supplier_n``, ``duration_STS`` and ``end_STS_final``, so the quality
-    checks report such transactions instead of hiding them.
+    ``n_slots`` must be at least the largest transaction's number of slots, or
+    the later ones get no columns.
     """
     cols = {}
     for k in range(1, n_slots + 1):
@@ -138,5 +142,10 @@ def slot_columns(n_slots: int) -> list[str]:
     return [f"{f}{k}" for k in range(1, n_slots + 1) for f in SLOT_FIELDS]
 
 
+def slot_count(tx: DataFrame) -> int:
+    """Number of slot column groups in a wide transaction table."""
+    return sum(bool(re.fullmatch(r"supplier\d+", c)) for c in tx.columns)
+
+
 def supplier_columns(n_slots: int) -> list[str]:
     return [f"supplier{k}" for k in range(1, n_slots + 1)]

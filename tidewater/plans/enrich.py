@@ -69,8 +69,14 @@ def _finish(df: DataFrame, radii, anchor: bool, weather: bool) -> DataFrame:
 
 
 def attach_window_metrics(tx: DataFrame, metrics: DataFrame) -> DataFrame:
-    """Left join on (port, probe hour); transactions without a probe keep nulls."""
-    return with_probe(tx).join(metrics, ["port", "probe_idx"], "left").drop("probe_idx")
+    """Left join on (port, probe hour); transactions without a probe keep nulls.
+
+    Those match nothing, so their ids stand in for the port to spread them over tasks.
+    """
+    place = F.when(F.col("probe_idx").isNotNull(), F.col("port")).otherwise(F.col(TX).cast("string"))
+    return (with_probe(tx).withColumn("_place", place)
+            .join(metrics.withColumnRenamed("port", "_place"), ["_place", "probe_idx"], "left")
+            .drop("_place", "probe_idx"))
 
 
 def anchor_open_hours(tx: DataFrame, status: DataFrame, radii=DEFAULT_RADII) -> DataFrame:

@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.dedup import best_per_group, rank_in_groups
-from tidewater.operators.transactions import (TX, attach_ports, resolve_ports, slot_columns,
+from tidewater.operators.transactions import (MIN_SLOTS, TX, attach_ports, resolve_ports, slot_columns,
                                               slot_summary, transaction_rollup, widen_slots)
 from tidewater.plans.preprocess import clean_rows
 
-# Width of the wide output: a transaction carries at most this many transfers.
-DEFAULT_SLOTS = 9
-
 BASE_COLUMNS = (
     "transaction_id", "vessel_name", "vessel_code", "vessel_type",
     "in_service_commission", "dwt", "gt", "draught",
@@ -25,7 +22,7 @@ SUMMARY_COLUMNS = ("supplier_n", "duration_STS", "end_STS_final", "endhour_STS_f
 DUPLICATE_KEY = ("vessel_code", "startdate", "starthour", "enddate", "endhour", "port")
 
 
-def transaction_columns(n_slots: int = DEFAULT_SLOTS) -> list[str]:
+def transaction_columns(n_slots: int = MIN_SLOTS) -> list[str]:
     return [*BASE_COLUMNS, *slot_columns(n_slots), *SUMMARY_COLUMNS]
 
 
@@ -43,20 +40,24 @@ def max_slots(rows: DataFrame) -> int:
     return int(row["n"] or 0)
 
 
-def transactions_before_dedup(rows: DataFrame, n_slots: int | None = DEFAULT_SLOTS) -> DataFrame:
+def transactions_before_dedup(rows: DataFrame) -> DataFrame:
     """The wide transaction table before duplicate transactions are removed.
 
-    ``n_slots`` fixes the number of slot column groups; ``None`` sizes it to
-    the largest transaction, at the cost of one extra job.
+    It has slot columns for every transfer of the largest transaction, nine at
+    least. Finding that number is one small job over ``rows``, which should be
+    a stored table.
     """
-    if n_slots is None:
-        n_slots = max_slots(rows)
+    n_slots = max(max_slots(rows), MIN_SLOTS)
     return widen_slots(transactions_with_slots(rows), n_slots).select(*transaction_columns(n_slots))
 
 
 def duplicate_candidates(tx: DataFrame) -> DataFrame:
-    """Transactions whose span is known; only these take part in deduplication."""
-    return tx.where(F.col("startdate").isNotNull() & F.col("enddate").isNotNull())
+    """Id, transfers and duplicate key of the transactions whose span is known.
+
+    Only these take part in deduplication.
+    """
+    return (tx.where(F.col("startdate").isNotNull() & F.col("enddate").isNotNull())
+            .select(TX, "supplier_n", *DUPLICATE_KEY))
 
 
 def keep_best(tx: DataFrame) -> DataFrame:
@@ -73,35 +74,22 @@ def keep_best(tx: DataFrame) -> DataFrame:
             .drop("_winner"))
 
 
-def build_transactions(rows: DataFrame, n_slots: int | None = DEFAULT_SLOTS) -> DataFrame:
+def build_transactions(rows: DataFrame) -> DataFrame:
     """One row per surviving transaction: 17 base, 6 per slot and 4 summary columns."""
-    tx = keep_best(transactions_before_dedup(rows, n_slots))
-    return tx.select(*[c for c in tx.columns])
-
-
-def _key_join(left: DataFrame, right: DataFrame, keys) -> DataFrame:
-    cond = [left[k].eqNullSafe(right[k]) for k in keys]
-    return left.join(right, cond, "inner").select(
-        left["*"], *[right[c] for c in right.columns if c not in keys])
+    return keep_best(transactions_before_dedup(rows))
 
 
-def rank_duplicate_transactions(tx: DataFrame) -> DataFrame:
+def rank_duplicate_transactions(candidates: DataFrame) -> DataFrame:
     """Every candidate with its rank in its duplicate group and the group size."""
-    cands = duplicate_candidates(tx).select(TX, "supplier_n", *DUPLICATE_KEY)
-    ranked = rank_in_groups(cands, DUPLICATE_KEY, "supplier_n", TX)
-    sizes = best_per_group(cands, DUPLICATE_KEY, "supplier_n", TX).select(*DUPLICATE_KEY, "group_size")
-    return _key_join(ranked, sizes, DUPLICATE_KEY).select(
-        TX, "dup_rank", F.col("group_size").cast("bigint"))
+    ranked = rank_in_groups(candidates, DUPLICATE_KEY, "supplier_n", TX)
+    return ranked.select(TX, "dup_rank", "group_size")
 
 
-def classify_duplicate_groups(tx: DataFrame) -> DataFrame:
+def classify_duplicate_groups(candidates: DataFrame) -> DataFrame:
     """Members of groups of two or more: 'real' if two or more carry transfers, else 'shell'."""
-    cands = duplicate_candidates(tx)
-    groups = (best_per_group(cands, DUPLICATE_KEY, "supplier_n", TX)
-              .where(F.col("group_size") >= 2))
-    joined = _key_join(cands.select(TX, *DUPLICATE_KEY), groups, DUPLICATE_KEY)
-    return joined.select(
+    ranked = rank_in_groups(candidates, DUPLICATE_KEY, "supplier_n", TX)
+    return ranked.where(F.col("group_size") >= 2).select(
         TX,
         F.when(F.col("n_scored") >= 2, "real").otherwise("shell").alias("dup_class"),
-        (F.col(TX) == F.col("winner_id")).cast("int").alias("kept"),
+        (F.col("dup_rank") == 1).cast("int").alias("kept"),
     )

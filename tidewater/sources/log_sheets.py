@@ -34,17 +34,6 @@ def data_lines(raw: DataFrame, banner_lines: int = BANNER_LINES) -> DataFrame:
     return declare_log_columns(raw).where(F.col("line_no") > banner_lines)
 
 
-def read_log_sheets(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """Data lines of the log with ``row_id``: 0-based, gap-free, in sheet-name then line order."""
-    numbered = sequence_log(data_lines(lines), marker="vessel_raw", block_size=block_size)
-    return numbered.select("row_id", "sheet", "line_no", *LOG_COLUMNS)
-
-
-def load_log(spark: SparkSession, path: str) -> DataFrame:
-    """Read log sheets stored as Parquet (one file, a folder, or a glob)."""
-    return spark.read.parquet(path)
-
-
 def read_csv_sheets(spark: SparkSession, path: str, sheet_from: str = "file_name") -> DataFrame:
     """Headerless CSV sheet exports (one file per sheet) as log lines with positions.
 

@@ -140,12 +140,10 @@ def run_hourly_stream(updates: DataFrame, table: HourlyTable, checkpoint: str,
     return query
 
 
-def read_file_stream(spark: SparkSession, folder: str, schema, glob: str | None = None,
+def read_file_stream(spark: SparkSession, folder: str, schema,
                      files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files arriving in ``folder`` as a stream (optionally only names matching ``glob``)."""
+    """Parquet files arriving in ``folder`` (a folder or a path pattern) as a stream."""
     reader = spark.readStream.schema(schema)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
     return reader.parquet(folder)
