@@ -222,6 +222,16 @@ def test_archive_round_trip(spark, tmp_path):
     assert found == {r["record_id"]: r["block"] for r in records.collect()}
 
 
+def test_short_copies_link_with_a_slightly_longer_text(spark):
+    texts = []
+    for k in range(200):
+        words = [f"t{k}x{j}" for j in range(13)]
+        texts += [" ".join(words[:12])] * 3 + [" ".join(words)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in shingle_join.shingle_components(docs).collect()}
+    assert got == {i: i - i % 4 for i in range(len(texts))}
+
+
 @pytest.mark.parametrize("apply", [
     shingle_join.shingle_components, repeats.repeat_digests, repeats.remove_repeats, quality.quality_verdicts,
     mixing.mix_plan, licenses.find_licenses, lambda d: sharding.shard_documents(d, [1.0] * 3),

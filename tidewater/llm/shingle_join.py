@@ -158,7 +158,8 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """token, set_id, n, at, own: the prefix n-grams that several sets hold.
 
     ``at`` is the n-gram's place in its set by the global order, from 1; the
-    n-grams in ``ordered`` come by document frequency, then those in ``late``.
+    n-grams in ``ordered`` come by document frequency, then those in ``late``
+    by hash: they were chosen by it, so every set must number them by it too.
     ``own`` is the share of a set's n-grams that are ordered and in no other
     set; it is small for sets in the middle of a group of near copies.
     """
@@ -171,7 +172,7 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     late = F.expr("token >= first_late")
     own_set = Window.partitionBy("set_id")
     alone = F.col("n_ordered") - F.sum(F.when(late, 0).otherwise(1)).over(own_set)
-    place = F.row_number().over(own_set.orderBy(late, "df", "token"))
+    place = F.row_number().over(own_set.orderBy(late, F.when(~late, F.col("df")), "token"))
     length = F.expr(f"n - (n * {percent}L + 99) div 100 + 1")
     return (rows.join(shared, "token").groupBy("set_id", "token").agg(F.first("df").alias("df"))
             .join(sizes, "set_id")
