@@ -6,12 +6,14 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidewater.llm import (
     licenses, mixing, packing, quality, queries, repeats, sharding, shingle_join, url_filter, vector_groups, warc,
 )
 from tidewater.llm.graph import components
+from tidewater.llm.words import windows, words_of
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n string, component string, row string"
@@ -232,6 +234,23 @@ def test_short_copies_link_with_a_slightly_longer_text(spark):
     assert got == {i: i - i % 4 for i in range(len(texts))}
 
 
+def test_overlaps_do_not_count_words_whose_hashes_agree_in_part(spark):
+    made = [f"w{k}" for k in range(600_000)]
+    hashes = windows(words_of(pa.array([" ".join(made)])).hashes(lower=True), 1)
+    order = np.argsort(hashes & np.uint64(0xFFFFFFFF))
+    low = (hashes & np.uint64(0xFFFFFFFF))[order]
+    alike = [(made[order[k]], made[order[k + 1]]) for k in np.flatnonzero(low[1:] == low[:-1])]
+    texts = []
+    for k, pair in enumerate(alike):
+        for j in range(10):
+            # 15 of 19 words in common, which is just too few.
+            texts += [" ".join([f"c{k}x{j}x{i}" for i in range(15)] + [word, f"{side}{k}x{j}"])
+                      for side, word in zip("ab", pair)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in shingle_join.shingle_components(docs, n_words=1).collect()}
+    assert alike and got == {i: i for i in range(len(texts))}
+
+
 @pytest.mark.parametrize("apply", [
     shingle_join.shingle_components, repeats.repeat_digests, repeats.remove_repeats, quality.quality_verdicts,
     mixing.mix_plan, licenses.find_licenses, lambda d: sharding.shard_documents(d, [1.0] * 3),

@@ -114,8 +114,8 @@ def shingle_sets(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
 def set_fragments(texts: DataFrame, n_words: int) -> DataFrame:
     """set_id, n, fragments for texts (text, set_id) whose set has that id.
 
-    The fragments cut the set by ranges of the global order. They hold 32-bit
-    hashes, which serve to count overlaps between two sets.
+    The fragments cut the set by ranges of the global order. They hold whole
+    hashes, so that overlaps are as exact as the sizes of the sets.
     """
     borders = np.array([_BORDER, *np.linspace(_BORDER, 2**63, FRAGMENTS)[1:-1]]).astype(np.int64)
 
@@ -124,13 +124,13 @@ def set_fragments(texts: DataFrame, n_words: int) -> DataFrame:
             for part in slices(batch):
                 found = [(i, s) for i, s in zip(part.column("set_id").to_pylist(), _sets(part, n_words))
                          if _set_id(s) == i]
-                pieces = [p for _, s in found for p in np.split(s.astype(np.int32), np.searchsorted(s, borders))]
+                pieces = [p for _, s in found for p in np.split(s, np.searchsorted(s, borders))]
                 ends = pa.array(np.arange(0, len(pieces) + 1, FRAGMENTS, dtype=np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([i for i, _ in found], pa.int64()), pa.array([len(s) for _, s in found], pa.int32()),
-                     pa.ListArray.from_arrays(ends, lists(pieces, pa.int32()))], ["set_id", "n", "fragments"])
+                     pa.ListArray.from_arrays(ends, lists(pieces, pa.int64()))], ["set_id", "n", "fragments"])
 
-    return texts.mapInArrow(run, "set_id long, n int, fragments array<array<int>>")
+    return texts.mapInArrow(run, "set_id long, n int, fragments array<array<long>>")
 
 
 def _sets(part: pa.RecordBatch, n_words: int) -> list[np.ndarray]:
@@ -203,7 +203,7 @@ def _links(prefixes: DataFrame, fragments: Callable[[DataFrame, str], DataFrame]
                 .union(others.join(outside, meet, "left_semi").select("other")))
     whole = fragments(open_ids, "open_sets")
     open_sets = whole.select(
-        "set_id", "n", F.flatten("fragments").cast("array<bigint>").alias("ordered"),
+        "set_id", "n", F.flatten("fragments").alias("ordered"),
         F.array().cast("array<bigint>").alias("late"))
     open_prefixes = store.put("open_prefixes", _prefixes(open_sets, percent))
     outside, others = _across(open_prefixes, group)
