@@ -251,6 +251,17 @@ def test_overlaps_do_not_count_words_whose_hashes_agree_in_part(spark):
     assert alike and got == {i: i for i in range(len(texts))}
 
 
+def test_each_licence_notice_is_found_beside_others(spark):
+    notices = {label: text for label, text, _ in licenses.NOTICES}
+    groups = [["mit", other] for other in notices if other != "mit"] + [["all-rights-reserved", "bsd"], list(notices)]
+    # Texts with one notice make their words common in the whole table.
+    groups += [[label] for label in notices for _ in range(3)]
+    docs = spark.createDataFrame([(i, " and so on ".join(notices[label] for label in group))
+                                  for i, group in enumerate(groups)], "doc_id int, text string")
+    got = {r["doc_id"]: r["labels"] for r in licenses.find_licenses(docs).collect()}
+    assert got == {i: ",".join(sorted(group)) for i, group in enumerate(groups)}
+
+
 @pytest.mark.parametrize("apply", [
     shingle_join.shingle_components, repeats.repeat_digests, repeats.remove_repeats, quality.quality_verdicts,
     mixing.mix_plan, licenses.find_licenses, lambda d: sharding.shard_documents(d, [1.0] * 3),

@@ -1,11 +1,12 @@
 """Licence notices in texts, by a positional index over rare words.
 
 The notices below are cut into postings (word, place in the notice). Of each
-text only the places of licence words are kept. The text's rarest licence
-words, by document frequency in the whole corpus, look up notices; where
-several agree on where a notice would begin, all its words are compared there
-and its key phrase must be complete. Everything is built from DataFrame
-functions and runs in the JVM.
+text only the places of licence words are kept. Each notice is looked up by
+the rarest words of its key phrase, by document frequency in the whole corpus;
+where they agree on where the notice would begin, all its words are compared
+there. The key phrase must be complete, so the lookup misses no notice,
+whatever else a text holds. Everything is built from DataFrame functions and
+runs in the JVM.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ NOTICES = [
     ("all-rights-reserved", "all rights reserved", "all rights reserved"),
 ]
 
-RARE_WORDS = 8
+RARE_WORDS = 2
 LEAST_SCORE = 0.6
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LETTERS_DIGITS = set(map(ord, _UPPER.lower() + "0123456789"))
@@ -66,16 +67,21 @@ def find_licenses(docs: DataFrame) -> DataFrame:
 
     hits = texts.where("hits is not null").select("row", F.inline("hits"))
     frequency = texts.select(F.explode("found").alias("word")).groupBy("word").agg(F.count("*").alias("df"))
-    rarity = F.dense_rank().over(Window.partitionBy("row").orderBy("df", "word"))
-    ranked = hits.join(frequency, "word").withColumn("rarity", rarity)
     # The postings are a fixed table of some two hundred rows.
-    aligned = (ranked.join(F.broadcast(postings), "word")
-               .groupBy("row", "kind", "entry", "label", "length", (F.col("place") - F.col("at")).alias("start"))
-               .agg(F.count("*").alias("words"), F.sum(F.expr("int(rarity <= %d)" % RARE_WORDS)).alias("rare"),
-                    F.sum(F.expr("int(key)")).alias("keys"), F.max("key_length").alias("key_length")))
+    rarity = F.row_number().over(Window.partitionBy("entry").orderBy("df", "word", "at"))
+    rare = (postings.where("key").join(frequency, "word").withColumn("rarity", rarity)
+            .where(F.col("rarity") <= RARE_WORDS).select("word", "entry", "at"))
+    start = (F.col("place") - F.col("at")).alias("start")
+    begins = (hits.join(F.broadcast(rare), "word").groupBy("row", "entry", start)
+              .agg(F.count("*").alias("agree")).where(F.col("agree") == RARE_WORDS))
+    aligned = (hits.join(F.broadcast(postings), "word").select("*", start)
+               .join(begins, ["row", "entry", "start"], "left_semi")
+               .groupBy("row", "kind", "entry", "label", "length", "start")
+               .agg(F.count("*").alias("words"), F.sum(F.expr("int(key)")).alias("keys"),
+                    F.max("key_length").alias("key_length")))
     phrases = F.expr("kind = 'phrase' and words = length")
     share = F.col("words") / F.col("length")
-    notices = F.expr("kind = 'notice' and rare >= 2 and keys = key_length") & (share >= LEAST_SCORE)
+    notices = F.expr("kind = 'notice' and keys = key_length") & (share >= LEAST_SCORE)
     found = (aligned.where(phrases | notices).groupBy("row").agg(
         F.sum(F.when(phrases, 1).otherwise(0)).alias("n_base"),
         F.min(F.when(phrases, F.col("start"))).alias("first_word"),
