@@ -262,6 +262,21 @@ def test_each_licence_notice_is_found_beside_others(spark):
     assert got == {i: ",".join(sorted(group)) for i, group in enumerate(groups)}
 
 
+def test_packing_keeps_added_tokens_whole(spark):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(queries.vocabulary())
+    # Made-up texts that hold the tokenizer's own end marker.
+    mark = "<|endoftext|>"
+    texts = [f"one {mark} two", mark, f"{mark}{mark} ", f"a  {mark}\n\n b", "<|endoftext", f"x{mark}y " * 20_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = packing.pack_documents(docs, queries.vocabulary()).collect()
+    ids = {i: [*tokenizer.encode(t, add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+    assert len(ids[0]) == 5
+    assert {(p["doc_id"], p["start"]): (p["doc_tokens"], p["ids_crc32"]) for p in pieces} == {
+        (i, at): (len(own), zlib.crc32(np.array(own[at:at + 2048], "<u4").tobytes()))
+        for i, own in ids.items() for at in range(0, len(own), 2048)}
+
+
 @pytest.mark.parametrize("apply", [
     shingle_join.shingle_components, repeats.repeat_digests, repeats.remove_repeats, quality.quality_verdicts,
     mixing.mix_plan, licenses.find_licenses, lambda d: sharding.shard_documents(d, [1.0] * 3),

@@ -10,6 +10,7 @@ a few sequences partly filled.
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -36,7 +37,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW,
 
     ``tokenizer`` is the JSON file of a byte-level BPE tokenizer, readable by
     the driver. A document is its token ids, then the end token; a null text
-    has only the end token. One row per piece: doc_id, start (its document's
+    has only the end token. Where a text holds one of the file's added tokens
+    literally, that is one token. One row per piece: doc_id, start (its document's
     tokens before it), length, ids_crc32 (of the ids as little-endian 32-bit
     numbers), doc_tokens, sequence_id, offset (tokens before it in its
     sequence). Repeated rows are packed as often as they occur. Other columns
@@ -96,8 +98,8 @@ def _count(tree: list[int], node: int, change: int) -> None:
         node >>= 1
 
 
-def byte_ranks(tokenizer: str) -> dict[bytes, int]:
-    """The tokens of a byte-level BPE file as bytes, by id.
+def read_tokens(tokenizer: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ids of the tokens of a byte-level BPE file, as bytes, and of its added tokens.
 
     The file writes each byte as a printable character: printable Latin-1
     bytes stand for themselves, the others follow from U+0100 on.
@@ -107,9 +109,13 @@ def byte_ranks(tokenizer: str) -> dict[bytes, int]:
     byte = {chr(b): b for b in plain} | {chr(0x100 + k): b for k, b in enumerate(other)}
     with open(tokenizer, encoding="utf-8") as file:
         content = json.load(file)
-    special = {t["content"] for t in content.get("added_tokens", [])}
+    added = {}
+    for token in content.get("added_tokens", []):
+        if token.get("single_word") or token.get("lstrip") or token.get("rstrip"):
+            raise ValueError(f"added token {token['content']!r} depends on the text around it, which is not supported")
+        added[token["content"]] = token["id"]
     return {bytes(byte[c] for c in token): rank
-            for token, rank in content["model"]["vocab"].items() if token not in special}
+            for token, rank in content["model"]["vocab"].items() if token not in added}, added
 
 
 def stretches(text: str, size: int = LONG_TEXT) -> Iterator[str]:
@@ -127,18 +133,29 @@ def stretches(text: str, size: int = LONG_TEXT) -> Iterator[str]:
 
 
 def _pieces(docs: DataFrame, tokenizer: str, window: int) -> DataFrame:
-    ranks = byte_ranks(tokenizer)
+    ranks, added = read_tokens(tokenizer)
+    # The longest comes first where one added token begins another.
+    marks = "|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
         encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        split = re.compile(f"({marks})").split
+
+        def encode(text: str) -> Iterator[int]:
+            for k, part in enumerate(split(text)):
+                if k % 2:
+                    yield added[part]
+                else:
+                    for stretch in stretches(part):
+                        yield from encoding.encode_ordinary(stretch)
+
         for batch in batches:
             for part in slices(batch):
                 rows = []
                 for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                    ids = [t for s in stretches(text or "") for t in encoding.encode_ordinary(s)]
-                    raw = np.array([*ids, END_TOKEN], "<u4")
+                    raw = np.array([*encode(text or ""), END_TOKEN], "<u4")
                     rows += [(doc_id, at, len(raw[at:at + window]), zlib.crc32(raw[at:at + window].tobytes()),
                               len(raw)) for at in range(0, len(raw), window)]
                 names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
