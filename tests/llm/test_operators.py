@@ -219,6 +219,8 @@ def test_archive_round_trip(spark, tmp_path):
             fields = dict(line.split(b": ", 1) for line in head.split(b"\r\n")[1:])
             size = int(fields[b"Content-Length"])
             found[fields[b"WARC-Record-ID"].decode()] = rest[:size].decode()
+            if b"WARC-Refers-To" in fields:
+                assert (fields[b"WARC-Source-Header"], fields[b"WARC-Source-Digest"]) == (b"X-A: b", b"sha1:X")
             assert rest[size:size + 4] == b"\r\n\r\n"
             data = rest[size + 4:]
     assert found == {r["record_id"]: r["block"] for r in records.collect()}

@@ -1,11 +1,13 @@
 """Quality rules whose limits follow each language and source.
 
 Every document is measured once. The measures of all documents go into
-quantile sketches per language and source; sketches merge, so groups with few
-documents borrow the sketch of their language, or that of the whole corpus.
-An upper limit for each measure is its median plus a multiple of the spread
-between median and upper quartile, and documents beyond a limit are rejected.
-So a source in which, say, symbols are usual is not held to the norm of prose.
+quantile sketches per language and source. Sketches merge, which gives those
+of each language and of the whole corpus. An upper limit for each measure is
+its median plus a multiple of the distance to a higher quantile, and documents
+beyond a limit are rejected. A group's limit is the geometric mean of its own and its
+language's, weighed by the number of its documents, so that small groups follow
+their language; a language leans on the whole corpus in the same way. So a
+source in which, say, symbols are usual is not held to the norm of prose.
 """
 
 from __future__ import annotations
@@ -22,17 +24,19 @@ from tidewater.sources.stages import StageStore
 SYMBOLS = b"#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-SPREADS = 8
-LEAST_DOCUMENTS = 200
+# The limit of the wider group counts as much as this many documents.
+BORROWED_DOCUMENTS = 100
 
-# Each measure and the least spread that its limit assumes: where nearly all
-# documents of a group agree, small departures are still no fault.
+# Each measure with the quantile that gives its spread above the median, how many
+# spreads lie below the limit, and the least spread, for measures that are the same in
+# nearly all documents. Repetition is absent from most documents and common in a few,
+# so only a quantile near the end shows how much of it is usual.
 MEASURES = {
-    "word_length": 0.4,
-    "symbol_share": 0.004,
-    "capital_share": 0.01,
-    "duplicate_line_share": 0.06,
-    "repeated_word_share": 0.06,
+    "word_length": (0.75, 8, 0.05),
+    "symbol_share": (0.75, 8, 0.004),
+    "capital_share": (0.75, 12, 0.001),
+    "duplicate_line_share": (0.99, 2.5, 0.02),
+    "repeated_word_share": (0.99, 3, 0.02),
 }
 
 
@@ -84,24 +88,31 @@ def measure_limits(measured: DataFrame) -> DataFrame:
     usable = measured.where("not base_failed")
     sketches = usable.groupBy("lang", "source").agg(
         F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES])
-    merged = [F.kll_merge_agg_double(m).alias(m) for m in MEASURES]
-    by_lang = sketches.groupBy("lang").agg(F.sum("n").alias("n"), *merged).alias("l")
-    overall = sketches.groupBy().agg(*merged).alias("a")
-    groups = measured.select("lang", "source").distinct().alias("g")
-    own = sketches.alias("s")
-    same_lang = F.col("g.lang").eqNullSafe(F.col("l.lang"))
-    same = F.col("g.lang").eqNullSafe(F.col("s.lang")) & F.col("g.source").eqNullSafe(F.col("s.source"))
-    joined = groups.join(own, same, "left").join(by_lang, same_lang, "left").join(overall)
-
-    def limit(measure: str, least: float) -> Column:
-        sketch = (F.when(F.col("s.n") >= LEAST_DOCUMENTS, F.col(f"s.{measure}"))
-                  .when(F.col("l.n") >= LEAST_DOCUMENTS, F.col(f"l.{measure}"))
-                  .otherwise(F.col(f"a.{measure}")))
-        middle = F.kll_sketch_get_quantile_double(sketch, F.lit(0.5))
-        upper = F.kll_sketch_get_quantile_double(sketch, F.lit(0.75))
-        return middle + SPREADS * F.greatest(upper - middle, F.lit(least))
-
-    return joined.select("g.lang", "g.source", *[limit(m, s).alias(f"{m}_limit") for m, s in MEASURES.items()])
+    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES]]
+
+    def limits(groups: DataFrame, wider: str | None) -> list[Column]:
+        """Limits of a group from its sketches, mixed with those of the wider group."""
+        found = []
+        for measure, (quantile, times, least) in MEASURES.items():
+            middle = F.kll_sketch_get_quantile_double(groups[measure], F.lit(0.5))
+            spread = F.kll_sketch_get_quantile_double(groups[measure], F.lit(quantile)) - middle
+            own = middle + times * F.greatest(spread, F.lit(least))
+            if wider:
+                weight = groups["n"] / (groups["n"] + BORROWED_DOCUMENTS)
+                own = F.pow(own, weight) * F.pow(F.col(f"{wider}_{measure}"), 1 - weight)
+            found.append(own)
+        return found
+
+    def named(columns: list[Column], prefix: str) -> list[Column]:
+        return [c.alias(f"{prefix}_{m}") for m, c in zip(MEASURES, columns)]
+
+    # Without usable documents there are no sketches to read, and no limits.
+    corpus = sketches.groupBy().agg(*merged).where("n is not null")
+    corpus = corpus.select(*named(limits(corpus, None), "corpus"))
+    langs = sketches.groupBy("lang").agg(*merged)
+    langs = langs.join(F.broadcast(corpus)).select(F.col("lang").alias("of"), *named(limits(langs, "corpus"), "lang"))
+    found = sketches.join(langs, F.col("lang").eqNullSafe(F.col("of")))
+    return found.select("lang", "source", *[c.alias(f"{m}_limit") for m, c in zip(MEASURES, limits(sketches, "lang"))])
 
 
 def _counts(docs: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 Rules on hosts and paths decide what they fit. Their verdicts also teach two
 Markov models over the characters of an address, one for accepted and one for
-rejected addresses. An address that no rule fits is judged by the difference
-of its log-likelihoods per character. The models back off from two characters
-of context to one and none by smoothing, and the cut-off is the one that errs
-least on ruled addresses kept out of the training.
+rejected addresses. The order of the models varies: a character is predicted
+from the longest context before it, up to four characters, that training saw
+often enough, smoothed by the shorter ones. An address that no rule fits is
+judged by the difference of its log-likelihoods per character. The cut-off is
+the one that errs least on ruled addresses kept out of the training.
 
 Only DataFrame functions are used, so everything runs in the JVM.
 """
@@ -23,6 +24,11 @@ RULES = (
     ("block", "example.com/de/"),
     ("allow", "org/fr/"),
 )
+SYMBOLS = 40
+MOST_CONTEXT = 4
+# A context counts if this share of all trained characters follows it. So at most
+# 1 / LEAST_SHARE contexts of each length count, whatever the number of addresses.
+LEAST_SHARE = 0.001
 SMOOTHING = 4.0
 HELD_OUT = 5
 STEPS = 50
@@ -51,10 +57,14 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) ->
     rule = fitting_rule(F.col("host"), F.col("path"), rules)
     judged = parts.withColumn("rule", rule["rule"]).withColumn("ruled", rule["verdict"])
 
-    urls = store.put("urls", judged.where("url <> ''").groupBy("url").agg(F.first("ruled").alias("ruled")))
-    scores = store.put("scores", _scores(urls))
+    distinct = judged.where("url <> ''").groupBy("url").agg(F.first("ruled").alias("ruled"))
+    held_out = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0
+    urls = store.put("urls", distinct.select(F.monotonically_increasing_id().alias("id"), "url", "ruled",
+                                             held_out.alias("held_out")))
+    scores = store.put("scores", _scores(urls, store))
     allowed = F.col("score") >= F.col("cut")
-    return (judged.join(scores.select("url", "score"), "url", "left").join(F.broadcast(_cut(scores)))
+    found = urls.join(scores, "id").select("url", "score")
+    return (judged.join(found, "url", "left").join(F.broadcast(_cut(scores)))
             .select("page_id", "host", "path", "rule",
                     F.coalesce("ruled", F.when(F.coalesce(allowed, F.lit(False)), "allow").otherwise("block"))
                     .alias("verdict"), "score"))
@@ -70,36 +80,57 @@ def fitting_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...])
     return found
 
 
-def _scores(urls: DataFrame) -> DataFrame:
-    """url, ruled, held_out and score: the mean log-likelihood difference of its characters."""
+def _scores(urls: DataFrame, store: StageStore) -> DataFrame:
+    """id, ruled, held_out and score: the mean log-likelihood difference of its characters."""
     # Forty symbols at most: a-z, 0 for digits, common marks, ~ for the rest, ^ before the start.
     plain = F.regexp_replace(F.regexp_replace(F.lower("url"), "[0-9]", "0"), "[^a-z0/:._?=&#%+-]", "~")
-    padded = F.concat(F.lit("^^"), plain)
-    triples = F.transform(F.sequence(F.lit(1), F.length(padded) - 2), lambda k: F.substring(padded, k, F.lit(3)))
-    held_out = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0
-    rows = urls.select("url", "ruled", held_out.alias("held_out"), F.explode(triples).alias("triple"))
-    model = _model(rows)
-    # The model has at most 40 ** 3 rows, whatever the number of addresses.
-    return (rows.join(F.broadcast(model), "triple").groupBy("url", "ruled", "held_out")
-            .agg(F.avg("gain").alias("score")))
-
-
-def _model(rows: DataFrame) -> DataFrame:
-    """triple, gain: how much likelier accepted addresses continue two characters by the third."""
+    padded = F.concat(F.lit("^" * MOST_CONTEXT), plain)
+    # Each character with those before it, found in one pass over the address, however long.
+    ends = F.regexp_extract_all(padded, F.lit("(?=(.{%d}))" % (MOST_CONTEXT + 1)), 1)
+    grams = F.array(*[F.right("end", F.lit(length)) for length in range(1, MOST_CONTEXT + 2)])
+    rows = urls.select("id", "ruled", "held_out", F.explode(ends).alias("end"))
+    rows = rows.select("id", "ruled", "held_out", F.explode(grams).alias("gram"))
+    # The model has at most (1 + MOST_CONTEXT / LEAST_SHARE) * SYMBOLS rows.
+    return (rows.join(F.broadcast(_model(rows, store)), "gram").groupBy("id", "ruled", "held_out")
+            .agg((F.sum("gain") / F.count_if(F.length("gram") == 1)).alias("score")))
+
+
+def _model(rows: DataFrame, store: StageStore) -> DataFrame:
+    """gram, gain: what its last character adds to the score beyond a context shorter by one.
+
+    A gain is how much likelier accepted addresses continue a context by a
+    character. Summed over all contexts that count, the differences leave the
+    gain of the longest one.
+    """
     trained = ~F.col("held_out")
-    counts = rows.groupBy("triple").agg(*[
-        F.sum(F.when(trained & (F.col("ruled") == v), 1.0).otherwise(0.0)).alias(v) for v in ("allow", "block")])
-    counts = counts.select("*", F.substring("triple", 1, 2).alias("ab"), F.substring("triple", 2, 2).alias("bc"),
-                           F.substring("triple", 2, 1).alias("b"), F.substring("triple", 3, 1).alias("c"))
-
-    def likelihood(kind: str) -> Column:
-        def total(*by: str) -> Column:
-            return F.sum(kind).over(Window.partitionBy(*by))
-        none = (total("c") + 1) / (total() + 40)
-        one = (total("bc") + SMOOTHING * none) / (total("b") + SMOOTHING)
-        return (F.col(kind) + SMOOTHING * one) / (total("ab") + SMOOTHING)
-
-    return counts.select("triple", (F.log(likelihood("allow")) - F.log(likelihood("block"))).alias("gain"))
+    counts = rows.groupBy("gram").agg(*[
+        F.sum(F.when(trained & (F.col("ruled") == kind), 1.0).otherwise(0.0)).alias(kind)
+        for kind in ("allow", "block")])
+    counts = store.put("grams", counts.withColumn("context", F.expr("left(gram, length(gram) - 1)")))
+    contexts = counts.groupBy("context").agg(F.sum("allow").alias("allow_all"), F.sum("block").alias("block_all"))
+    seen = F.col("allow_all") + F.col("block_all")
+    # One row; a table without any addresses has none.
+    everything = contexts.where("context = ''").select(seen.alias("everything"))
+    contexts = (contexts.join(F.broadcast(everything))
+                .where((F.col("context") == "") | (seen > LEAST_SHARE * F.col("everything"))).drop("everything"))
+    known = store.put("known", counts.join(contexts, "context"))
+
+    def smoothed(kind: str, shorter: Column) -> Column:
+        return (F.col(kind) + SMOOTHING * shorter) / (F.col(f"{kind}_all") + SMOOTHING)
+
+    level = known.where("length(gram) = 1").select(
+        "gram", *[smoothed(kind, F.lit(1 / SYMBOLS)).alias(kind) for kind in ("allow", "block")], F.lit(0.0).alias("base"))
+    gain = F.log("allow") - F.log("block")
+    model = level.select("gram", gain.alias("gain"))
+    for length in range(2, MOST_CONTEXT + 2):
+        shorter = level.select(F.col("gram").alias("ending"), F.col("allow").alias("allow_less"),
+                               F.col("block").alias("block_less"), gain.alias("base"))
+        level = (known.where(F.length("gram") == length).withColumn("ending", F.expr("substring(gram, 2)"))
+                 .join(shorter, "ending")
+                 .select("gram", *[smoothed(kind, F.col(f"{kind}_less")).alias(kind) for kind in ("allow", "block")],
+                         "base"))
+        model = model.union(level.select("gram", gain - F.col("base")))
+    return model
 
 
 def _cut(scores: DataFrame) -> DataFrame:
@@ -112,8 +143,11 @@ def _cut(scores: DataFrame) -> DataFrame:
         F.count_if(F.col("ruled") == "allow").alias("allow"), F.count_if(F.col("ruled") == "block").alias("block"))
     below = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
-    wrong = (F.coalesce(F.sum("allow").over(below), F.lit(0)) / F.sum("allow").over(everything)
-             - F.coalesce(F.sum("block").over(below), F.lit(0)) / F.sum("block").over(everything))
-    best = steps.select("step", F.try_subtract(wrong, F.lit(0.0)).alias("wrong")).where("wrong is not null")
+
+    def share_below(kind: str) -> Column:
+        """Null if no address is of this kind."""
+        return F.try_divide(F.coalesce(F.sum(kind).over(below), F.lit(0)), F.sum(kind).over(everything))
+
+    best = steps.select("step", (share_below("allow") - share_below("block")).alias("wrong")).where("wrong is not null")
     return best.agg(F.coalesce(F.min_by("step", F.struct("wrong", "step")) / STEPS,
                                F.lit(float("-inf"))).alias("cut"))

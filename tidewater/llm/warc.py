@@ -21,20 +21,25 @@ from pyspark.sql import DataFrame, functions as F
 from tidewater.llm.words import slices
 
 BREAK = "\r\n"
+_SOURCE_HEADER = "WARC-Source-Header: "
 _COLUMNS = ["record_id", "record_type", "refers_to", "concurrent_to", "target_uri", "date",
             "source_digest", "source_headers", "content_type", "block_digest", "content_length", "block"]
 _SCHEMA = ("record_id string, record_type string, refers_to string, concurrent_to string, target_uri string, "
            "date string, source_digest string, source_headers string, content_type string, "
            "block_digest string, content_length long, block string")
 
+# A tag without an end reaches to the end of the page. So every pattern that finds the
+# start of a tag also finds its end, and no part of a page is searched twice.
+_REST = r"[^>]*(?:>|\Z)"
 _UNSEEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|head)\b.*?(?:</\1\s*>|\Z)", re.S | re.I)
 _BLOCKS = re.compile(r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|footer|form|h[1-6]|header|hr|li|main|nav"
-                     r"|ol|p|pre|section|table|td|th|tr|ul)\b[^>]*>", re.I)
-_TAGS = re.compile(r"<[/!?a-zA-Z][^>]*>")
+                     r"|ol|p|pre|section|table|td|th|tr|ul)\b" + _REST, re.I)
+_TAGS = re.compile(r"<[/!?a-zA-Z]" + _REST)
 _SPACES = re.compile(r"[^\S\n]+")
 _LINES = re.compile(r" ?\n\s*")
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title", re.S | re.I)
-_LINK = re.compile(r"<a\b[^>]*?\bhref\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
+_TITLE = re.compile(r"<title\b" + _REST + r"(.*?)(?:</title|\Z)", re.S | re.I)
+_ANCHOR = re.compile(r"<a\b(" + _REST + ")", re.I)
+_LINK = re.compile(r"(?<![\w-])href\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
 
 
 def derive_records(responses: DataFrame) -> DataFrame:
@@ -66,7 +71,8 @@ def write_archive(records: DataFrame, path: str) -> None:
     """Write derived records as archive files (version 1.1), one for each partition.
 
     A record ends with two line breaks, which is what separates the rows of a
-    text file here. Null headers are left out.
+    text file here. Null headers are left out. The digest and the headers of
+    the source go into fields of their own, one field for each header.
     """
     def line(name: str, column: str):
         value = F.regexp_replace(F.col(column).cast("string"), "[\r\n]+", " ")
@@ -76,6 +82,9 @@ def write_archive(records: DataFrame, path: str) -> None:
             line("WARC-Refers-To", "refers_to"), line("WARC-Concurrent-To", "concurrent_to"),
             line("WARC-Target-URI", "target_uri"), line("WARC-Date", "date"),
             line("WARC-Block-Digest", "block_digest"), line("Content-Type", "content_type"),
+            line("WARC-Source-Digest", "source_digest"),
+            F.when(F.col("source_headers") != "", F.concat(F.lit(_SOURCE_HEADER), F.replace(
+                "source_headers", F.lit(BREAK), F.lit(BREAK + _SOURCE_HEADER)), F.lit(BREAK))).otherwise(""),
             line("Content-Length", "content_length")]
     (records.select(F.concat(F.lit(f"WARC/1.1{BREAK}"), *head, F.lit(BREAK), "block"))
      .write.option("lineSep", BREAK * 2).option("compression", "gzip").text(path))
@@ -96,7 +105,8 @@ def _derived(record_id: str | None, target_uri: str | None, date: str | None,
     head, _, body = (content or "").partition(BREAK * 2)
     lines = head.split(BREAK)
     title = _TITLE.search(body)
-    links = dict.fromkeys(html.unescape(a or b or c).strip() for a, b, c in _LINK.findall(body))
+    found = filter(None, (_LINK.search(anchor) for anchor in _ANCHOR.findall(body)))
+    links = dict.fromkeys(html.unescape(link[1] or link[2] or link[3] or "").strip() for link in found)
     fields = [("http-status", lines[0]), *(("http-header", x) for x in lines[1:] if x),
               ("payload-digest", payload_digest or ""), ("title", html.unescape(title[1]) if title else ""),
               *(("outlink", x) for x in links)]
