@@ -15,6 +15,11 @@ CELLS = {
     "D (4) - Tug, In Casualty or Repairing": ("D", "4", "Tug", "In Casualty or Repairing", None, None),
     "E (5) - Tug, laid-up": ("E (5) - Tug, laid-up", None, None, None, None, None),
     "(6) - Tug, Laid-Up": ("(6) - Tug, Laid-Up", None, None, None, None, None),
+    "F (7) - Tug, Laid-Up, 12,34 dwt, 5 gt": ("F", "7", "Tug", "Laid-Up", None, None),
+    "G (8) - Tug, Laid-Up,\u00a012345.25\u00a0dwt , 5 gt": ("G", "8", "Tug", "Laid-Up", 12345.25, None),
+    "H (9) - Tug, Laid-Up, 0,123 dwt, 1e3 gt": ("H", "9", "Tug", "Laid-Up", None, None),
+    "I (10) - Tug, Laid-Up, 007 dwt, 12,345,678.5gt": ("I", "10", "Tug", "Laid-Up", 7.0, 12345678.5),
+    "J (11) - Tug, Laid-Up, Flag, 5 gt": ("J", "11", "Tug", "Laid-Up", None, None),
     " NO CODE ": ("NO CODE", None, None, None, None, None),
 }
 

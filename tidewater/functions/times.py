@@ -97,3 +97,8 @@ def date_hour_timestamp(day: Column, hour: Column) -> Column:
 def hour_index(day: Column, hour: Column) -> Column:
     """Whole hours since 1970-01-01 00:00 for a date and hour of day."""
     return F.datediff(day, F.lit("1970-01-01").cast("date")).cast("bigint") * 24 + hour.cast("bigint")
+
+
+def hour_timestamp(index: Column) -> Column:
+    """The timestamp of an hour index, the inverse of ``hour_index``."""
+    return add_hours(F.lit("1970-01-01").cast("timestamp_ntz"), index)

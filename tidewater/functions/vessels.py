@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import strip
+from tidewater.functions.text import read_decimal, strip
 
 # Vessel statuses recognised in the cell, case-sensitive.
 VESSEL_STATUSES = (
@@ -26,11 +28,30 @@ _CODE_AND_DASH = r"(?sU)(?<=.)\((\d+)\)\s*[-\u2013\u2014]"
 _BEFORE_STATUS = r"(?sU)(?<=.),\s*(?=" + "|".join(VESSEL_STATUSES) + ")"
 
 
-def _leading_amount(text: Column, unit: str) -> tuple[Column, Column]:
-    """The number in a text that opens with ``, n unit``, and what follows it."""
-    amount = rf"(?sU)^,\s*(\d+(,\d\d\d)*(\.\d+)?)\s*{unit}"
-    digits = F.nullif(F.regexp_extract(text, amount, 1), F.lit(""))
-    return F.translate(digits, ",", "").try_cast("double"), F.regexp_replace(text, amount, "")
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def _amount(number: Column) -> Column:
+    """Text read as a number, with decimals and with commas where writing it out puts them."""
+    whole, plain = F.substring_index(number, ".", 1), F.translate(number, ",", "")
+    digits = F.translate(whole, ",", "")
+    written = F.format_number(digits.try_cast("decimal(38,0)"), 0)
+    return F.when((F.translate(plain, ".0123456789", "") == "") & ~plain.startswith(".") & ~plain.endswith(".")
+                  & ((whole == digits) | (whole == written)), read_decimal(plain))
+
+
+def _leading_amount(text: Column, unit: str) -> Column:
+    """A struct of the number in a text that opens with ``, n unit``, and the text after it.
+
+    Without such a number the whole text comes after it.
+    """
+    number = F.when(text.contains(unit) & text.startswith(","),
+                    strip(F.substring_index(F.substring(text, 2, 1 << 30), unit, 1)))
+    after = F.substring(text, F.instr(text, unit) + len(unit), F.length(text))
+    return _once(_once(number, _amount), lambda value: F.struct(
+        value.alias("value"), F.when(value.isNotNull(), after).otherwise(text).alias("after")))
 
 
 def parse_vessel(raw: Column, stripped: bool = False) -> Column:
@@ -46,18 +67,16 @@ def parse_vessel(raw: Column, stripped: bool = False) -> Column:
     def fields(cut: Column) -> Column:
         ending = F.get(cut["tail"], 1)
         status = F.coalesce(*[F.when(ending.startswith(s), s) for s in VESSEL_STATUSES])
-        dwt, rest = _leading_amount(F.substring(ending, F.length(status) + 1, F.length(ending)), "dwt")
-        gt, _ = _leading_amount(rest, "gt")
         known = status.isNotNull()
-        return F.struct(
-            F.when(known, strip(F.get(cut["head"], 0))).otherwise(cut["cell"]).alias("vessel_name"),
-            F.when(known, cut["code"]).alias("vessel_code"),
-            F.when(known, strip(F.get(cut["tail"], 0))).alias("vessel_type"),
-            status.alias("in_service_commission"),
-            F.when(known, dwt).alias("dwt"), F.when(known, gt).alias("gt"))
+        rest = F.substring(ending, F.length(status) + 1, F.length(ending))
+        named = [F.when(known, strip(F.get(cut["head"], 0))).otherwise(cut["cell"]).alias("vessel_name"),
+                 F.when(known, cut["code"]).alias("vessel_code"),
+                 F.when(known, strip(F.get(cut["tail"], 0))).alias("vessel_type"),
+                 status.alias("in_service_commission")]
+        return _once(_once(rest, lambda text: _leading_amount(text, "dwt")), lambda dwt: F.struct(
+            *named, dwt["value"].alias("dwt"), _leading_amount(dwt["after"], "gt")["value"].alias("gt")))
 
     head = F.split(cell, _CODE_AND_DASH, 2)
     cut = F.struct(cell.alias("cell"), head.alias("head"), F.regexp_extract(cell, _CODE_AND_DASH, 1).alias("code"),
                    F.split(F.get(head, 1), _BEFORE_STATUS, 2).alias("tail"))
-    # The one-element array binds the parts once for all fields.
-    return F.when(raw.isNotNull(), F.get(F.transform(F.array(cut), fields), 0))
+    return F.when(raw.isNotNull(), _once(cut, fields))

@@ -9,6 +9,8 @@ output, in which case the output goes under the session's checkpoint folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,27 +19,31 @@ from tidewater.functions.measures import (ANCHORAGE, TRANSFER, extract_supplier,
 from tidewater.functions.text import normalize_location
 from tidewater.functions.vessels import VESSEL_FIELDS, parse_vessel
 from tidewater.operators import audits, quality
+from tidewater.operators.gaps import series_gaps
+from tidewater.operators.periods import merge_spans
 from tidewater.operators.dedup import flag_duplicate_rows as _flag_duplicate_rows
 from tidewater.operators.ports import match_ports as _match_ports
 from tidewater.operators.series import (clean_forecast, clean_status, collapse_forecast as _collapse_forecast,
                                         collapse_status as _collapse_status, unusable_rows)
 from tidewater.operators.transactions import MIN_SLOTS, TX, slot_summary, transaction_rollup
 from tidewater.operators.transactions import resolve_ports as _resolve_ports
-from tidewater.operators.windows import hour_grid, probe_timestamp
+from tidewater.operators.windows import DEFAULT_RADII, hour_grid, probe_timestamp
 from tidewater.plans import enrich as enrich_plan
-from tidewater.plans import reporting
+from tidewater.plans import panels, reporting
 from tidewater.plans import transactions as tx_plan
 from tidewater.plans.preprocess import (DUPLICATE_LINE_KEY, add_time_columns, clean_rows,
                                         preprocess, segment)
 from tidewater.sources import closure as closure_source
-from tidewater.sources.log_sheets import LOG_COLUMNS, data_lines
+from tidewater.sources.log_sheets import LOG_COLUMNS, data_lines, read_csv_sheets, read_parquet_sheets
 from tidewater.session import new_run_folder
-from tidewater.sources.stages import StageStore
+from tidewater.sources.stages import StageStore, checkpoint_stage
 from tidewater.sources.stata import export_stata_files, format_dates, read_stata_files
 from tidewater.sources.tables import read_table, table_path
+from tidewater.streaming.batches import BatchStore
 from tidewater.streaming.log_ingest import RowTableStore, ingest_sheets
 from tidewater.streaming.hourly import (HourlyTable, forecast_hour_updates, read_file_stream,
                                         run_hourly_stream, status_hour_updates)
+from tidewater.streaming.revisions import revisions_of, take_reports
 
 # Constraint propagation grows without bound on the wide slot projection
 # (54 aliased columns over one array); it only infers extra not-null filters.
@@ -92,9 +98,10 @@ def _duplicate_candidates(spark: SparkSession, folder: str) -> DataFrame:
     return store.put("candidates", tx_plan.duplicate_candidates(tx))
 
 
-def _transactions(spark: SparkSession, folder: str, store: StageStore | None = None) -> DataFrame:
+def _transactions(spark: SparkSession, folder: str, store: StageStore | None = None,
+                  rows: DataFrame | None = None) -> DataFrame:
     store = store or StageStore(spark)
-    tx = tx_plan.build_transactions(_rows(spark, folder, store))
+    tx = tx_plan.build_transactions(_rows(spark, folder, store) if rows is None else rows)
     return store.put("transactions", tx)
 
 
@@ -188,6 +195,22 @@ def preprocess_log(spark: SparkSession, folder: str, audit_dir: str | None = Non
     return rows
 
 
+def row_table_from_files(spark: SparkSession, dictionary: DataFrame, csv_dir: str | None = None,
+                         parquet_dir: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """The row table of a folder of sheet exports, ordered by file name and place in the file.
+
+    Exports may be CSV files, Parquet files or both; together they are one
+    log. Each opens with two banner lines. The row table is written to
+    ``out_dir`` (default: a fresh run folder) and returned from there.
+    """
+    found = [read(spark, path) for read, path in ((read_csv_sheets, csv_dir), (read_parquet_sheets, parquet_dir)) if path]
+    if not found:
+        raise ValueError("name a folder of CSV or of Parquet exports")
+    lines = found[0] if len(found) == 1 else found[0].union(found[1])
+    prepare_session(spark)
+    return checkpoint_stage(preprocess(lines, dictionary), out_dir or new_run_folder(spark, "row_table"))
+
+
 # -- transaction stage ----------------------------------------------------
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -402,6 +425,51 @@ def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
     return _final(spark, folder)
 
 
+# -- activity and series coverage -----------------------------------------
+
+def supplier_work_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Continuous work periods of each supplying barge, with the most transfers it had at once.
+
+    Covers the transfers of all transactions that are kept as no duplicates.
+    """
+    store = StageStore(spark)
+    rows = _rows(spark, folder, store)
+    kept = _transactions(spark, folder, store, rows).select(TX)
+    transfers = clean_rows(rows).where((F.col("is_sts") == 1) & (F.col("start_dt") < F.col("end_dt")))
+    transfers = store.put("transfers", transfers.join(kept, TX, "left_semi").select(
+        TX, F.col("supplier_raw").alias("supplier"), "start_dt", "end_dt"))
+    return merge_spans(transfers, "supplier", "start_dt", "end_dt", TX).withColumnsRenamed(
+        {"n_spans": "n_transfers", "n_members": "n_transactions"})
+
+
+def audit_series_gaps(spark: SparkSession, folder: str, log_dir: str | None = None) -> DataFrame:
+    """Hours that transactions needed and the anchorage or weather series lacked, as gaps.
+
+    The gaps are written to the table ``log_dir`` (default: a fresh run
+    folder), also when there are none, and returned from there.
+    """
+    store = StageStore(spark)
+    probes = enrich_plan.with_probe(_transactions(spark, folder, store).select(TX, "port", "startdate", "starthour"))
+    known = [hours.select(F.lit(source).alias("source"), "port", "hour_idx") for source, hours in (
+        ("anchorage", enrich_plan.status_hours(_status(spark, folder))),
+        ("weather", enrich_plan.forecast_hours(_forecast(spark, folder))))]
+    names = spark.range(1).select(F.explode(F.array(F.lit("anchorage"), F.lit("weather"))),
+                                  F.lit(None).cast("string"), F.lit(None).cast("bigint"))
+    gaps = series_gaps(probes, known[0].union(known[1]).union(names), max(DEFAULT_RADII), store)
+    return checkpoint_stage(gaps, log_dir or new_run_folder(spark, "series_gaps"))
+
+
+def closure_share_by_index(spark: SparkSession, folder: str) -> DataFrame:
+    """The closure table rebuilt from reports and forecasts: closure share per index and anchorage."""
+    return panels.closure_share_by_index(_status(spark, folder), _forecast(spark, folder), _dictionary(spark, folder))
+
+
+def anchorage_day_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Refuelling activity, observed and forecast open hours per anchorage and day."""
+    return panels.anchorage_day_panel(_transactions(spark, folder), _status(spark, folder),
+                                      _forecast(spark, folder), _dictionary(spark, folder))
+
+
 # -- quality checks -------------------------------------------------------
 
 def check_transaction_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -561,6 +629,21 @@ def stream_forecast_hours(spark: SparkSession, folder: str, out_dir: str | None
                          files_per_trigger)
 
 
+def open_hour_revisions(spark: SparkSession, folder: str, store_dir: str | None = None,
+                        through: dt.date | None = None) -> DataFrame:
+    """Observed open hours of every transaction as status reports arrived, one row per revision.
+
+    Takes in the reports received up to the day ``through`` (default: all)
+    that the store in ``store_dir`` doesn't have yet. Calling it again as
+    reports arrive, or after a stop, goes on from the last finished batch.
+    """
+    tx = _transactions(spark, folder).select(TX, "port", "startdate", "starthour")
+    starts = enrich_plan.with_probe(tx).where(F.col("probe_idx").isNotNull()).select(TX, "port", "probe_idx")
+    store = BatchStore(spark, store_dir or new_run_folder(spark, "open_hours"))
+    take_reports(store, starts, _status(spark, folder), through)
+    return revisions_of(store, starts)
+
+
 def incremental_log_ingest(spark: SparkSession, folder: str, store_dir: str | None = None,
                            sheets: DataFrame | None = None) -> DataFrame:
     """Append the log sheets not yet ingested to the row table in ``store_dir``; return the table.

@@ -5,8 +5,8 @@ tables. Files starting with ``_`` are shared common-table-expression bodies,
 spliced in where a query says ``{rows}``, ``{transactions}`` and so on.
 Small macros keep the text close to its meaning: ``{strip(x)}`` removes
 leading and trailing white space (the no-break space included) and
-``{iso}``, ``{dmy}``, ``{decimal}``, ``{code_and_dash}``, ``{status}``, ``{amount}``, ``{ws}`` are the
-patterns of the log's formats. ``{@NAME}`` stands for the whole SQL of query
+``{iso}``, ``{dmy}``, ``{decimal}``, ``{code_and_dash}``, ``{status}``, ``{ws}`` are the
+patterns of the log's formats; ``{figure(x)}`` reads column x as a number with thousands commas. ``{@NAME}`` stands for the whole SQL of query
 NAME, for queries stated in terms of others.
 """
 
@@ -26,12 +26,12 @@ PATTERNS = {
     "decimal": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?",
     "code_and_dash": r"\([0-9]+\)" + WS + r"*[-–—]",
     "status": r"," + WS + r"*(In Service/Commission|In Casualty or Repairing|Laid-Up|To Be Broken Up|Broken Up)",
-    "amount": r"^," + WS + r"*([0-9]+(,[0-9]{3})*(\.[0-9]+)?)" + WS + r"*",
 }
 # Least width of the wide transaction table, and the slots that audits cover.
 N_SLOTS = 9
 _SLOT_FIELDS = ("supplier", "start_STS", "starthour_STS", "end_STS", "endhour_STS", "duration_STS")
 _QUERY = re.compile(r"\{@(\w+)\}")
+_FIGURE = re.compile(r"\{figure\((\w+)\)\}")
 _STRIP = re.compile(r"\{strip\(((?:[^{}()]|\((?:[^()]|\([^()]*\))*\))*)\)\}")
 
 
@@ -48,12 +48,22 @@ def _generated(n_slots: int) -> dict[str, str]:
     }
 
 
+def _figure(column: str) -> str:
+    """A number of digits, or of groups of three with commas between them, and decimals."""
+    groups = f"string_split(split_part({column}, '.', 1), ',')"
+    return (f"CASE WHEN regexp_full_match({column}, '[0-9,]+|[0-9,]+[.][0-9]+')"
+            f" AND length({groups}[1]) > 0 AND (len({groups}) = 1 OR length({groups}[1]) <= 3)"
+            f" AND len(list_filter({groups}[2:], lambda g: length(g) <> 3)) = 0"
+            f" THEN TRY_CAST(replace({column}, ',', '') AS DOUBLE) END")
+
+
 def _expand(text: str, fragments: dict[str, str], n_slots: int) -> str:
     text = _QUERY.sub(lambda m: (_HERE / f"{m.group(1)}.sql").read_text(), text)
     fragments = {**fragments, **_generated(n_slots)}
     for _ in range(4):
         for name, body in fragments.items():
             text = text.replace("{" + name + "}", body)
+    text = _FIGURE.sub(lambda m: _figure(m.group(1)), text)
     text = _STRIP.sub(lambda m: f"regexp_replace({m.group(1)}, '^{WS}+|{WS}+$', '', 'g')", text)
     for name, pat in PATTERNS.items():
         text = text.replace("{" + name + "}", pat)

@@ -45,6 +45,20 @@ cut AS (
            coalesce(v_close <> '', false) AS v_ok
     FROM closed
 ),
+-- Tonnages: what stands between a comma and the unit.
+dwt_read AS (
+    SELECT *, CASE WHEN contains(v_tail, 'dwt') AND starts_with(v_tail, ',')
+                   THEN {strip(substr(split_part(v_tail, 'dwt', 1), 2))} END AS dwt_text FROM cut
+),
+gt_left AS (
+    SELECT *, {figure(dwt_text)} AS dwt_value,
+           CASE WHEN {figure(dwt_text)} IS NULL THEN v_tail ELSE substr(v_tail, strpos(v_tail, 'dwt') + 3) END AS v_left
+    FROM dwt_read
+),
+gt_read AS (
+    SELECT *, CASE WHEN contains(v_left, 'gt') AND starts_with(v_left, ',')
+                   THEN {strip(substr(split_part(v_left, 'gt', 1), 2))} END AS gt_text FROM gt_left
+),
 parsed AS (
     SELECT *,
            CASE WHEN regexp_full_match(s_start, '{iso}') THEN try_strptime(s_start, '%Y-%m-%d %H:%M:%S')
@@ -55,7 +69,7 @@ parsed AS (
            END AS end_dt,
            CASE WHEN starts_with(lower(s_details), 'at ') THEN s_details END AS port_raw,
            {strip(replace(replace(s_draught, ' m', ''), 'm', ''))} AS s_draught2
-    FROM cut
+    FROM gt_read
 ),
 typed AS (
     SELECT *,
@@ -64,9 +78,8 @@ typed AS (
            CASE WHEN v_ok THEN regexp_extract(v_open, '[0-9]+') END AS vessel_code,
            CASE WHEN v_ok THEN {strip(v_type)} END AS vessel_type,
            CASE WHEN v_ok THEN regexp_extract(v_close, '{status}', 1) END AS in_service_commission,
-           CASE WHEN v_ok THEN TRY_CAST(replace(regexp_extract(v_tail, '{amount}dwt', 1), ',', '') AS DOUBLE) END AS dwt,
-           CASE WHEN v_ok THEN TRY_CAST(replace(regexp_extract(regexp_replace(v_tail, '{amount}dwt', ''),
-                '{amount}gt', 1), ',', '') AS DOUBLE) END AS gt,
+           CASE WHEN v_ok THEN dwt_value END AS dwt,
+           CASE WHEN v_ok THEN {figure(gt_text)} END AS gt,
            CASE WHEN regexp_full_match(s_draught2, '{decimal}') THEN TRY_CAST(s_draught2 AS DOUBLE) END AS draught,
            CAST(coalesce(operation = 'Anchorage', false) AS INTEGER) AS is_anchorage,
            CAST(coalesce(operation = 'STS - Bunkering', false) AS INTEGER) AS is_sts,
