@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm import (
-    licenses, mixing, packing, quality, repeats, sharding, shingle_join, url_filter, vector_groups,
+    contamination, importance, licenses, mixing, packing, quality, repeats, search, sharding, shingle_join, url_filter,
+    vector_groups,
 )
 from tidewater.sources.tables import read_table
 
@@ -60,3 +61,19 @@ def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def find_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that every document names."""
     return licenses.find_licenses(read_table(spark, folder, "documents"))
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best documents for each benchmark item."""
+    return search.best_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def find_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of benchmark items in every document."""
+    return contamination.contaminated_documents(read_table(spark, folder, "documents"),
+                                                read_table(spark, folder, "benchmark"))
+
+
+def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents drawn by their likeness to the benchmark items."""
+    return importance.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

@@ -126,10 +126,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def words_of(texts: pa.Array) -> TextWords:
-    """Find the words of every text."""
+def words_of(texts: pa.Array, breaks: np.ndarray = SPACE) -> TextWords:
+    """Find the words of every text; ``breaks`` tells for each byte whether it lies between words."""
     data, bounds = text_bytes(texts)
-    inside = ~SPACE[data]
+    inside = ~breaks[data]
     begins, stops = inside.copy(), inside.copy()
     if len(data):
         begins[1:] &= ~inside[:-1]
