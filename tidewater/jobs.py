@@ -34,11 +34,13 @@ from tidewater.plans import transactions as tx_plan
 from tidewater.plans.preprocess import (DUPLICATE_LINE_KEY, add_time_columns, clean_rows,
                                         preprocess, segment)
 from tidewater.sources import closure as closure_source
+from tidewater.sources.delivery import Delivery, files_digest
 from tidewater.sources.log_sheets import LOG_COLUMNS, data_lines, read_csv_sheets, read_parquet_sheets
 from tidewater.session import new_run_folder
 from tidewater.sources.stages import StageStore, checkpoint_stage
 from tidewater.sources.stata import export_stata_files, format_dates, read_stata_files
 from tidewater.sources.tables import read_table, table_path
+from tidewater.streaming.activity import add_sheets, rolling_counts, summaries_of
 from tidewater.streaming.batches import BatchStore
 from tidewater.streaming.log_ingest import RowTableStore, ingest_sheets
 from tidewater.streaming.hourly import (HourlyTable, forecast_hour_updates, read_file_stream,
@@ -596,6 +598,32 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
                                     _dictionary(spark, folder))
 
 
+def deliver_dataset(spark: SparkSession, folder: str, out_dir: str | None = None,
+                    weights: dict[int, float] | None = None) -> DataFrame:
+    """Deliver the row, transaction and final tables, every audit and the quality report to ``out_dir``.
+
+    Returns (table_name, n_rows) for all but the report. Called again after a
+    stop, it goes on from the last finished table. Tables whose input files or
+    parameters (``weights``: open probability by weather index) have changed are
+    made anew, the others are left as they are.
+    """
+    prepare_session(spark)
+    names = ("bunker_log", "port_prefixes", "anchorage_status", "weather_forecast")
+    log, ports, status, forecast = [files_digest(spark, table_path(folder, name)) for name in names]
+    out = Delivery(spark, out_dir or new_run_folder(spark, "delivery"))
+    rows = out.table("row_table", lambda: preprocess(_log(spark, folder), _dictionary(spark, folder)), (), log, ports)
+    before = out.table("transactions_before_dedup", lambda: tx_plan.transactions_before_dedup(rows), ("row_table",))
+    tx = out.table("transactions", lambda: tx_plan.keep_best(before), ("transactions_before_dedup",))
+    final = out.table("final_table", lambda: enrich_plan.enrich(
+        tx, _status(spark, folder), _forecast(spark, folder), weights), ("transactions",), status, forecast, weights)
+    for name, audit in reporting.audit_tables(rows, before, tx).items():
+        out.table(name, lambda audit=audit: audit, ("row_table", "transactions"))
+    out.table("quality_report", lambda: reporting.quality_report(rows, tx, final, _dictionary(spark, folder)),
+              ("row_table", "final_table"), ports)
+    delivered = ("row_table", "transactions", "final_table", *reporting.AUDIT_NAMES)
+    return spark.createDataFrame([(name, out.sizes[name]) for name in delivered], "table_name string, n_rows bigint")
+
+
 # -- streams --------------------------------------------------------------
 
 def _stream_table(spark: SparkSession, folder: str, name: str, build, out_dir: str | None,
@@ -644,6 +672,17 @@ def open_hour_revisions(spark: SparkSession, folder: str, store_dir: str | None
     return revisions_of(store, starts)
 
 
+def rolling_distinct_counters(spark: SparkSession, folder: str, store_dir: str | None = None) -> DataFrame:
+    """Distinct vessels, suppliers and locations of the last 1, 7 and 30 days, for every day with activity.
+
+    Sheets that the store in ``store_dir`` has no summary of are read once;
+    all counts come from the summaries and are off by a few percent at most.
+    """
+    store = BatchStore(spark, store_dir or new_run_folder(spark, "activity"))
+    add_sheets(store, _log(spark, folder))
+    return rolling_counts(summaries_of(store))
+
+
 def incremental_log_ingest(spark: SparkSession, folder: str, store_dir: str | None = None,
                            sheets: DataFrame | None = None) -> DataFrame:
     """Append the log sheets not yet ingested to the row table in ``store_dir``; return the table.

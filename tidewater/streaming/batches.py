@@ -12,6 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.sources.tables import path_exists
+
 COMMITS = "commits"
 
 
@@ -27,11 +29,13 @@ class BatchStore:
 
     def last(self) -> dict | None:
         """The commit row of the latest batch, or None before the first."""
+        if not path_exists(self.spark, f"{self.path}/{COMMITS}"):
+            return None
         try:
             commits = self.spark.read.parquet(f"{self.path}/{COMMITS}")
         except Exception as err:
-            # Nothing has been committed yet.
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            # The first commit was stopped while it was written.
+            if "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None
             raise
         row = commits.orderBy(F.desc("batch")).first()
