@@ -46,6 +46,7 @@ from tidewater.streaming.log_ingest import RowTableStore, ingest_sheets
 from tidewater.streaming.hourly import (HourlyTable, forecast_hour_updates, read_file_stream,
                                         run_hourly_stream, status_hour_updates)
 from tidewater.streaming.revisions import revisions_of, take_reports
+from tidewater.streaming.standing import changes_of, in_deliveries, take_deliveries
 
 # Constraint propagation grows without bound on the wide slot projection
 # (54 aliased columns over one array); it only infers extra not-null filters.
@@ -683,6 +684,19 @@ def rolling_distinct_counters(spark: SparkSession, folder: str, store_dir: str |
     return rolling_counts(summaries_of(store))
 
 
+def transaction_changes(spark: SparkSession, folder: str, store_dir: str | None = None,
+                        through: int | None = None, n_deliveries: int = 24) -> DataFrame:
+    """What each delivery of the log added to, changed in or dropped from the deduplicated transactions.
+
+    The log arrives in ``n_deliveries`` equal parts. Takes in those up to
+    ``through`` (default: all) that the store in ``store_dir`` doesn't have yet;
+    called again, it goes on from the last finished batch.
+    """
+    store = BatchStore(spark, store_dir or new_run_folder(spark, "standing"))
+    take_deliveries(store, in_deliveries(_rows(spark, folder), n_deliveries), through)
+    return changes_of(store)
+
+
 def incremental_log_ingest(spark: SparkSession, folder: str, store_dir: str | None = None,
                            sheets: DataFrame | None = None) -> DataFrame:
     """Append the log sheets not yet ingested to the row table in ``store_dir``; return the table.
