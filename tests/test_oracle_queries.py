@@ -17,7 +17,8 @@ ODD_QUERIES = ("preprocess_log", "build_transactions", "run_all_stages", "resolv
                "rank_duplicate_transactions", "classify_duplicate_groups",
                "transaction_sts_slots", "collapse_forecast", "check_last_sts",
                "check_duration_totals", "audit_repeated_supplier", "supplier_work_periods",
-               "audit_series_gaps", "closure_share_by_index", "anchorage_day_panel")
+               "audit_series_gaps", "closure_share_by_index", "anchorage_day_panel",
+               "forecast_known_at_start")
 
 
 @pytest.mark.parametrize("name", sorted(SQL))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,15 +52,18 @@ def _usable() -> Column:
             & F.col("obs_hour").isNotNull()).cast("int")
 
 
-def clean_status(status: DataFrame) -> DataFrame:
-    """One typed row per status report; ``usable`` marks rows with port, date and hour."""
+def clean_status(status: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One typed row per status report; ``usable`` marks rows with port, date and hour.
+
+    Columns named in ``keep`` are passed on as they are.
+    """
     cols = _common(status, "report_id")
     is_open = F.upper(strip(F.col("status"))).eqNullSafe(F.lit("OPEN")).cast("int")
-    out = status.select(*[c.alias(n) for n, c in cols.items()], is_open.alias("is_open"))
+    out = status.select(*[c.alias(n) for n, c in cols.items()], is_open.alias("is_open"), *keep)
     return out.select(
         "report_id", "port", "obs_date", "obs_hour",
         date_hour_timestamp(F.col("obs_date"), F.col("obs_hour")).alias("obs_ts"),
-        "is_open", _usable().alias("usable"))
+        "is_open", _usable().alias("usable"), *keep)
 
 
 def forecast_probability(index: Column, weights: dict[int, float] | None = None) -> Column:
@@ -72,17 +77,18 @@ def forecast_probability(index: Column, weights: dict[int, float] | None = None)
     return expr
 
 
-def clean_forecast(forecast: DataFrame, weights: dict[int, float] | None = None) -> DataFrame:
-    """One typed row per forecast with binary and probability openness."""
+def clean_forecast(forecast: DataFrame, weights: dict[int, float] | None = None,
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """One typed row per forecast with binary and probability openness, and the columns in ``keep``."""
     cols = _common(forecast, "forecast_id")
     windex = read_decimal(strip(F.col("windex")))
-    out = forecast.select(*[c.alias(n) for n, c in cols.items()], windex.alias("windex_num"))
+    out = forecast.select(*[c.alias(n) for n, c in cols.items()], windex.alias("windex_num"), *keep)
     return out.select(
         "forecast_id", "port", "obs_date", "obs_hour", "windex_num",
         F.coalesce(F.col("windex_num").isin(*[float(i) for i in OPEN_INDEXES]), F.lit(False))
         .cast("int").alias("open_v1"),
         forecast_probability(F.col("windex_num"), weights).alias("open_v2"),
-        _usable().alias("usable"))
+        _usable().alias("usable"), *keep)
 
 
 def usable_rows(df: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions.times import hour_index
-from tidewater.operators.series import (clean_forecast, clean_status, collapse_forecast_exact,
-                                        collapse_status, on_hour_index)
+from tidewater.functions.times import hour_index, hour_timestamp
+from tidewater.operators.series import (PROB_TYPE, clean_forecast, clean_status, collapse_forecast_exact,
+                                        collapse_status, on_hour_index, usable_rows)
 from tidewater.operators.transactions import TX
 from tidewater.operators.windows import DEFAULT_RADII, window_metrics
 
@@ -111,5 +111,29 @@ def enrich(tx: DataFrame, status: DataFrame, forecast: DataFrame,
     return out.select(*tx.columns, *anchor_columns(radii), *weather_columns(radii))
 
 
+def known_forecasts(tx: DataFrame, status: DataFrame, forecast: DataFrame, hours: int = 24) -> DataFrame:
+    """Per transaction with a port and a start: what forecasts promised for the hours ahead, and what came.
+
+    Of each hour from the start to ``hours`` later, the forecast issued last at
+    or before the start counts, if the hour's status was reported too. Sums are
+    null where no hour can be compared. Starts with the same port and hour are
+    worked out once.
+    """
+    starts = with_probe(tx).where(F.col("probe_idx").isNotNull())
+    ahead = (starts.select("port", "probe_idx").distinct()
+             .withColumn("hour_idx", F.explode(F.sequence(F.col("probe_idx"), F.col("probe_idx") + hours))))
+    issued = on_hour_index(usable_rows(clean_forecast(forecast, keep=["issued_at"])).where("open_v2 is not null"))
+    latest = F.max(F.struct("issued_at", "forecast_id", "open_v1", F.col("open_v2").cast(PROB_TYPE).alias("open_v2")))
+    known = (ahead.join(issued, ["port", "hour_idx"])
+             .where(F.col("issued_at").cast("timestamp_ntz") <= hour_timestamp(F.col("probe_idx")))
+             .groupBy("port", "probe_idx", "hour_idx").agg(latest.alias("known")))
+    compared = known.join(status_hours(status), ["port", "hour_idx"]).groupBy("port", "probe_idx").agg(
+        F.count(F.lit(1)).alias("hours_compared"), F.sum("known.open_v1").alias("expected_open_v1"),
+        F.sum("known.open_v2").cast("double").alias("expected_open_v2"), F.sum("is_open").alias("observed_open"))
+    return starts.join(compared, ["port", "probe_idx"], "left").select(
+        TX, F.coalesce("hours_compared", F.lit(0)).cast("bigint").alias("hours_compared"),
+        "expected_open_v1", "expected_open_v2", "observed_open")
+
+
 __all__ = ["anchor_open_hours", "forecast_open_hours", "enrich", "anchor_columns",
-           "weather_columns", "hourly_spine", "with_probe", "TX"]
+           "weather_columns", "hourly_spine", "known_forecasts", "with_probe", "TX"]

@@ -37,11 +37,14 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
 
     It is read from ``spark.checkpoint.dir``. Only when that is unset is a
     folder chosen: ``fallback`` if given, else one under the SQL warehouse
-    folder, and it is then registered as the session's checkpoint folder.
+    folder, and it is then registered as the session's checkpoint folder. On a
+    cluster there is no such choice, as that folder may be local to a machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not fallback and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         base = fallback or spark.conf.get("spark.sql.warehouse.dir")
         root = base.rstrip("/") + "/_tidewater_checkpoints"

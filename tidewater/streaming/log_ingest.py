@@ -60,7 +60,7 @@ class RowTableStore:
         part, done = self._read(name), self.committed()
         if part is None or done is None:
             return None
-        return part.join(F.broadcast(done.select("batch")), "batch", "left_semi")
+        return part.join(done.select("batch"), "batch", "left_semi")
 
     def row_table(self) -> DataFrame | None:
         """The row table over all committed batches."""
@@ -118,8 +118,7 @@ def ingest_sheets(spark: SparkSession, raw: DataFrame, dictionary: DataFrame,
     state = store.state()
     batch = state["batch"]
     done = store.ingested_sheets()
-    new = raw if done is None else raw.join(F.broadcast(done.select("sheet").distinct()),
-                                            "sheet", "left_anti")
+    new = raw if done is None else raw.join(done.select("sheet").distinct(), "sheet", "left_anti")
     lines = data_lines(new)
     sheets = new.select(F.col(new.columns[0]).cast("string").alias("sheet")).distinct()
     if new.isEmpty():

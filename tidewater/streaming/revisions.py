@@ -42,8 +42,7 @@ def take_reports(store: BatchStore, starts: DataFrame, reports: DataFrame, throu
     day is never taken in twice. Returns the batch, or None if no report is new.
     """
     last = store.last()
-    received = usable_rows(clean_status(reports).join(
-        reports.select("report_id", F.to_date("received_at").alias("day")), "report_id"))
+    received = usable_rows(clean_status(reports, ["received_at"])).withColumn("day", F.to_date("received_at"))
     if last:
         received = received.where(F.col("day") > F.lit(last["through"]))
     if through:
