@@ -10,6 +10,8 @@ Parts of the store, see ``batches``::
 
     standing  every transaction with its values and whether it is kept, as of the batch
     changes   what the deliveries of the batch added, changed or dropped
+    versions  the transactions with new lines, as of each delivery that brought them
+    course    the transactions of the groups looked at again, and whether each was kept
 """
 
 from __future__ import annotations
