@@ -6,6 +6,7 @@ groups below are random rows made up for the test, with null markers,
 repeated keys and ties.
 """
 
+import datetime as dt
 import random
 
 import pytest
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.dedup import rank_in_groups
 from tidewater.operators.ordering import BYTES_PER_PARTITION, estimated_bytes, sequence_log, shuffle_width
+from tidewater.operators.transactions import number_slots
 
 
 def _random_log(seed: int, n_sheets: int, n_lines: int) -> list[tuple]:
@@ -84,3 +86,26 @@ def test_size_estimate_adds_up_over_joins(spark, tmp_path):
     table = spark.read.parquet(str(tmp_path / "t"))
     joined = table.join(table.withColumnRenamed("id", "other"), F.col("id") == F.col("other"))
     assert 0 < estimated_bytes(table) <= estimated_bytes(joined) <= 2 * estimated_bytes(table)
+
+
+@pytest.mark.parametrize("untimed_block", [1, 3, 1000])
+def test_transfers_are_numbered_as_in_one_sorted_list(spark, untimed_block):
+    """Made-up transfers, most of them in one transaction, with equal and missing times."""
+    rnd = random.Random(5)
+    zero = dt.datetime(2031, 1, 1)
+
+    def moment():
+        return None if rnd.random() < 0.3 else zero + dt.timedelta(hours=12 * rnd.randint(0, 8))
+
+    rows = [(1 if rnd.random() < 0.8 else 2, i, moment(), moment()) for i in range(200)]
+    lines = spark.createDataFrame(rows, "transaction_id bigint, row_id bigint, start_dt timestamp_ntz, end_dt timestamp_ntz")
+    lines = lines.withColumns({
+        "is_sts": F.lit(1), "supplier_raw": F.lit("B"), "startdate_round": F.to_date("start_dt"),
+        "starthour_round": F.hour("start_dt"), "enddate_round": F.to_date("end_dt"), "endhour_round": F.hour("end_dt")})
+    got = {r["row_id"]: (r["transaction_id"], r["sts_seq"]) for r in number_slots(lines, untimed_block).collect()}
+    expected = {}
+    for tx in (1, 2):
+        own = sorted((r for r in rows if r[0] == tx),
+                     key=lambda r: (r[2] is None, r[2] or zero, r[3] is None, r[3] or zero, r[1]))
+        expected |= {r[1]: (tx, k) for k, r in enumerate(own, 1)}
+    assert got == expected

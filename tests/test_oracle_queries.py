@@ -6,9 +6,9 @@ band join for the time windows), a different formulation from the Spark plans.
 
 import pytest
 
-from tests.helpers import assert_same_rows, data_dir, duckdb_rows
+from tests.helpers import assert_same_rows, data_dir
 from tidewater import jobs
-from tidewater.sql import N_SLOTS, oracle_queries, read_sql
+from tidewater.sql import oracle_queries
 
 SQL = oracle_queries()
 # On the table copy with nulls, repeated rows and keys, the queries that carry
@@ -18,7 +18,7 @@ ODD_QUERIES = ("preprocess_log", "build_transactions", "run_all_stages", "resolv
                "transaction_sts_slots", "collapse_forecast", "check_last_sts",
                "check_duration_totals", "audit_repeated_supplier", "supplier_work_periods",
                "audit_series_gaps", "closure_share_by_index", "anchorage_day_panel",
-               "forecast_known_at_start")
+               "forecast_known_at_start", "refuelling_waits", "closure_spells")
 
 
 @pytest.mark.parametrize("name", sorted(SQL))
@@ -32,5 +32,4 @@ def test_query_matches_sql(spark, name):
 def test_query_matches_sql_on_odd_rows(spark, name):
     folder = data_dir("odd")
     df = getattr(jobs, name)(spark, folder)
-    largest = duckdb_rows(folder, SQL["max_sts_slots"])[1][0][0]
-    assert_same_rows(df, folder, read_sql(name, max(N_SLOTS, largest)))
+    assert_same_rows(df, folder, SQL[name])

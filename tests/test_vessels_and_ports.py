@@ -41,8 +41,8 @@ def test_large_dictionary_and_empty_prefix(spark):
         "id int, details string")
     entries = [(f"place{k}", f"P{k}", 1000 - k) for k in range(600)] + [("east", "E", 1)]
     small = spark.createDataFrame(entries, "prefix string, port string, priority int")
-    got = dict(match_ports(lines, "details", small).select("id", "port_matched").collect())
+    got = dict(match_ports(lines, "details", small, "id").select("id", "port_matched").collect())
     assert got == {1: "E", 2: "P599", 3: None, 4: None, 5: None, 6: None}
     full = small.union(spark.createDataFrame([("", "ANY", 5000)], small.schema))
-    got = dict(match_ports(lines, "details", full).select("id", "port_matched").collect())
+    got = dict(match_ports(lines, "details", full, "id").select("id", "port_matched").collect())
     assert got == {1: "E", 2: "P599", 3: None, 4: None, 5: "ANY", 6: None}

@@ -43,7 +43,11 @@ def test_all_transfers_of_a_large_transaction_are_kept(spark, tmp_path):
     for job in (jobs.build_transactions, jobs.run_all_stages):
         row = job(spark, str(tmp_path)).collect()
         assert len(row) == 1 and row[0]["supplier_n"] == 12
-        assert {row[0][f"supplier{k}"] for k in range(1, 13)} == {f"Barge {k}" for k in range(1, 13)}
+        assert [row[0][f"supplier{k}"] for k in range(1, 10)] == [f"Barge {k}" for k in range(1, 10)]
+        slots = jobs.transaction_sts_slots(spark, str(tmp_path)).orderBy("sts_seq").collect()
+        assert [(s["sts_seq"], s["supplier"]) for s in slots] == [(k, f"Barge {k}") for k in range(1, 13)]
+        assert row[0]["duration_STS"] == sum(s["duration_STS"] for s in slots)
+        assert (row[0]["end_STS_final"], row[0]["endhour_STS_final"]) == (slots[-1]["end_STS"], slots[-1]["endhour_STS"])
     assert jobs.check_last_sts(spark, str(tmp_path)).count() == 0
 
 

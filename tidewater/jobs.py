@@ -25,8 +25,9 @@ from tidewater.operators.dedup import flag_duplicate_rows as _flag_duplicate_row
 from tidewater.operators.ports import match_ports as _match_ports
 from tidewater.operators.series import (clean_forecast, clean_status, collapse_forecast as _collapse_forecast,
                                         collapse_status as _collapse_status, unusable_rows)
-from tidewater.operators.transactions import MIN_SLOTS, TX, slot_summary, transaction_rollup
+from tidewater.operators.transactions import N_SLOTS, TX, number_slots, transaction_rollup
 from tidewater.operators.transactions import resolve_ports as _resolve_ports
+from tidewater.operators.stays import anchorage_waits, closure_spells as _closure_spells
 from tidewater.operators.windows import DEFAULT_RADII, hour_grid, probe_timestamp
 from tidewater.plans import enrich as enrich_plan
 from tidewater.plans import panels, reporting
@@ -48,23 +49,9 @@ from tidewater.streaming.hourly import (HourlyTable, forecast_hour_updates, read
 from tidewater.streaming.revisions import revisions_of, take_reports
 from tidewater.streaming.standing import changes_of, in_deliveries, take_deliveries
 
-# Constraint propagation grows without bound on the wide slot projection
-# (54 aliased columns over one array); it only infers extra not-null filters.
-_SQL_SETTINGS = {"spark.sql.constraintPropagation.enabled": "false"}
-
-
-def prepare_session(spark: SparkSession) -> SparkSession:
-    """Apply the SQL settings the jobs' plans need."""
-    for key, value in _SQL_SETTINGS.items():
-        if spark.conf.get(key, None) != value:
-            spark.conf.set(key, value)
-    return spark
-
-
 # -- inputs ---------------------------------------------------------------
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
-    prepare_session(spark)
     return read_table(spark, folder, "bunker_log")
 
 
@@ -87,17 +74,13 @@ def _segmented(spark: SparkSession, folder: str) -> DataFrame:
 def _rows(spark: SparkSession, folder: str, store: StageStore | None = None) -> DataFrame:
     """The row table, written once to the run's stage folder and read back."""
     store = store or StageStore(spark)
-    # The repeat-key aggregate reads only the key columns of the sequenced lines,
-    # so they are not written separately: the parsers run once, in the branch
-    # that produces the rows.
-    rows = preprocess(_log(spark, folder), _dictionary(spark, folder))
-    return store.put("rows", rows)
+    return store.put("rows", preprocess(_log(spark, folder), _dictionary(spark, folder)))
 
 
 def _duplicate_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Key columns of the transactions that take part in deduplication, written once."""
     store = StageStore(spark)
-    tx = tx_plan.transactions_with_slots(_rows(spark, folder, store))
+    tx = tx_plan.summarize_transactions(_rows(spark, folder, store))
     return store.put("candidates", tx_plan.duplicate_candidates(tx))
 
 
@@ -175,7 +158,8 @@ def normalize_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_ports(spark: SparkSession, folder: str) -> DataFrame:
     """Anchorage of every line by ordered prefix lookup in the dictionary."""
-    df = _match_ports(_segmented(spark, folder), "location_details", _dictionary(spark, folder))
+    lines = StageStore(spark).put("lines", _segmented(spark, folder).select("row_id", "location_details"))
+    df = _match_ports(lines, "location_details", _dictionary(spark, folder))
     return df.select("row_id", "port_matched", "port_raw")
 
 
@@ -210,7 +194,6 @@ def row_table_from_files(spark: SparkSession, dictionary: DataFrame, csv_dir: st
     if not found:
         raise ValueError("name a folder of CSV or of Parquet exports")
     lines = found[0] if len(found) == 1 else found[0].union(found[1])
-    prepare_session(spark)
     return checkpoint_stage(preprocess(lines, dictionary), out_dir or new_run_folder(spark, "row_table"))
 
 
@@ -244,11 +227,7 @@ def resolve_ports(spark: SparkSession, folder: str) -> DataFrame:
 
 def transaction_sts_slots(spark: SparkSession, folder: str) -> DataFrame:
     """Transfer lines as numbered slots per transaction."""
-    tx = transaction_rollup(_clean(spark, folder))
-    slots = tx.select(TX, F.posexplode("slots").alias("_pos", "s"))
-    return slots.select(TX, (F.col("_pos") + 1).cast("int").alias("sts_seq"), "s.row_id",
-                        "s.supplier", "s.start_STS", "s.starthour_STS", "s.end_STS",
-                        "s.endhour_STS", "s.duration_STS")
+    return number_slots(_clean(spark, folder))
 
 
 def count_sts(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,17 +243,17 @@ def max_sts_slots(spark: SparkSession, folder: str) -> DataFrame:
 
 def total_sts_duration(spark: SparkSession, folder: str) -> DataFrame:
     """Sum of rounded slot hours per transaction."""
-    return slot_summary(transaction_rollup(_clean(spark, folder))).select(TX, "duration_STS")
+    return transaction_rollup(_clean(spark, folder)).select(TX, "duration_STS")
 
 
 def last_sts_end(spark: SparkSession, folder: str) -> DataFrame:
     """Rounded end of each transaction's last transfer slot."""
-    return slot_summary(transaction_rollup(_clean(spark, folder))).select(
+    return transaction_rollup(_clean(spark, folder)).select(
         TX, "end_STS_final", "endhour_STS_final")
 
 
 def build_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per surviving transaction, with numbered transfer slots, nine or more."""
+    """One row per surviving transaction, with its first nine transfers in numbered slots."""
     return _transactions(spark, folder)
 
 
@@ -311,7 +290,9 @@ def audit_unmatched_ports(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct anchorage texts matching no dictionary prefix."""
     lines = data_lines(_log(spark, folder)).withColumn("operation", recode_operation(F.col("operation")))
     lines = lines.withColumn("is_anchorage", is_operation(F.col("operation"), ANCHORAGE))
-    return audits.audit_unmatched_ports(_match_ports(lines, "location_details", _dictionary(spark, folder)))
+    texts = lines.where("is_anchorage = 1").select("location_details", "is_anchorage").distinct()
+    return audits.audit_unmatched_ports(
+        _match_ports(texts, "location_details", _dictionary(spark, folder), "location_details"))
 
 
 def audit_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -479,6 +460,23 @@ def anchorage_day_panel(spark: SparkSession, folder: str) -> DataFrame:
                                       _forecast(spark, folder), _dictionary(spark, folder))
 
 
+def _stays(spark: SparkSession, folder: str, build) -> DataFrame:
+    store = StageStore(spark)
+    rows = _rows(spark, folder, store)
+    return build(clean_rows(rows), _transactions(spark, folder, store, rows),
+                 enrich_plan.status_hours(_status(spark, folder)), store)
+
+
+def refuelling_waits(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each vessel lay at anchor before its first transfer, closed hours and others waiting included."""
+    return _stays(spark, folder, anchorage_waits)
+
+
+def closure_spells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spell of closed hours per anchorage, with vessels held and transfers started in it."""
+    return _stays(spark, folder, _closure_spells)
+
+
 # -- quality checks -------------------------------------------------------
 
 def check_transaction_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -501,7 +499,8 @@ def check_duration_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_last_sts(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.last_sts_mismatches(_transactions(spark, folder))
+    rows = _rows(spark, folder)
+    return quality.last_sts_mismatches(rows, _transactions(spark, folder, rows=rows))
 
 
 def check_ports(spark: SparkSession, folder: str) -> DataFrame:
@@ -554,7 +553,7 @@ def stage_counters(spark: SparkSession, folder: str) -> DataFrame:
     t = tx.agg(F.count(F.lit(1)).cast("bigint").alias("n_final"),
                F.count_distinct("port").cast("bigint").alias("n_ports"),
                F.count_if(F.col("port_multi_flag") == 1).cast("bigint").alias("n_multi_port"))
-    suppliers = (tx.select(F.explode(F.array(*[F.col(f"supplier{k}") for k in range(1, MIN_SLOTS + 1)]))
+    suppliers = (tx.select(F.explode(F.array(*[F.col(f"supplier{k}") for k in range(1, N_SLOTS + 1)]))
                            .alias("s"))
                  .agg(F.count_distinct("s").cast("bigint").alias("n_suppliers")))
     return quality.side_by_side(r, t, suppliers).select(
@@ -614,7 +613,6 @@ def deliver_dataset(spark: SparkSession, folder: str, out_dir: str | None = None
     parameters (``weights``: open probability by weather index) have changed are
     made anew, the others are left as they are.
     """
-    prepare_session(spark)
     names = ("bunker_log", "port_prefixes", "anchorage_status", "weather_forecast")
     log, ports, status, forecast = [files_digest(spark, table_path(folder, name)) for name in names]
     out = Delivery(spark, out_dir or new_run_folder(spark, "delivery"))
@@ -712,7 +710,6 @@ def incremental_log_ingest(spark: SparkSession, folder: str, store_dir: str | No
     skipped, so calling this again as sheets arrive keeps the row table
     current without reprocessing old sheets.
     """
-    prepare_session(spark)
     store = RowTableStore(spark, store_dir or new_run_folder(spark, "row_table"))
     raw = _log(spark, folder) if sheets is None else sheets
     ingest_sheets(spark, raw, _dictionary(spark, folder), store)

@@ -54,3 +54,17 @@ def _running(moments: DataFrame, key: str, value: str, total: Callable[[str], Co
     inside = Window.partitionBy(key, "day").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (dated.withColumn("so_far", total(value).over(inside)).join(days, [key, "day"])
             .withColumn(name, merge(F.col("earlier"), F.col("so_far"))).drop("day", "earlier", "so_far"))
+
+
+def running_sums(moments: DataFrame, key: str, values: list[str]) -> DataFrame:
+    """Add ``<value>_by``, the sum of each value over the key's moments up to and with ``at``.
+
+    ``moments`` has one row per key and ``at``. Days are summed first, as above.
+    """
+    before = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(key, "day").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    dated = moments.withColumn("day", F.to_date("at"))
+    days = (dated.groupBy(key, "day").agg(*[F.sum(v).alias(v) for v in values])
+            .select(key, "day", *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"{v}_earlier") for v in values]))
+    return dated.join(days, [key, "day"]).select(
+        *moments.columns, *[(F.col(f"{v}_earlier") + F.sum(v).over(inside)).alias(f"{v}_by") for v in values])

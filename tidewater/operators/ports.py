@@ -20,26 +20,34 @@ def matching_key(port_raw: Column) -> Column:
     return F.when(n.startswith("at"), F.substring(n, 3, 1 << 30)).otherwise(n)
 
 
-def match_ports(df: DataFrame, details_col: str, dictionary: DataFrame,
-                stripped: bool = False) -> DataFrame:
-    """Add ``port_raw`` and ``port_matched`` for every row.
-
-    ``port_raw`` is the stripped details text if it starts with 'at ', else
-    null. ``port_matched`` is the port of the smallest-priority dictionary
-    prefix that starts the matching key, else null; an empty prefix starts
-    every key. Each distinct text is resolved once, by joining all of its
-    prefixes to the dictionary, so the work grows with the texts, not with the
-    lines or with the dictionary.
+def find_ports(lines: DataFrame, dictionary: DataFrame, id_col: str = "row_id") -> DataFrame:
+    """Per line with a match: ``id_col`` and ``port_matched``.
+
+    ``lines`` needs a unique ``id_col`` and ``port_raw``. The port is that of the
+    smallest-priority dictionary prefix that starts the matching key of
+    ``port_raw``; an empty prefix starts every key. Each distinct text is resolved
+    once, by joining all of its prefixes to the dictionary, so the work grows
+    with the texts, not with the lines or with the dictionary. Only ids and texts
+    are shuffled, those of a frequent text in as many shares as there are
+    shuffle partitions.
     """
-    out = df.withColumn("port_raw", anchorage_text(F.col(details_col), stripped))
-    # Lines without a location get keys of their own, which match nothing and
-    # spread over all tasks.
-    none = F.concat(F.lit("\u0000"), F.monotonically_increasing_id().cast("string"))
-    out = out.withColumn("_key", F.when(F.col("port_raw").isNotNull(), matching_key(F.col("port_raw"))).otherwise(none))
-    texts = (df.select(anchorage_text(F.col(details_col), stripped).alias("text")).where("text is not null")
-             .select(matching_key(F.col("text")).alias("_key")).distinct())
-    prefixes = texts.select("_key", F.explode(F.sequence(F.lit(0), F.length("_key"))).alias("_length"))
+    shares = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = lines.where("port_raw is not null").select(
+        id_col, F.pmod(F.xxhash64(id_col), F.lit(shares)).alias("_share"), matching_key(F.col("port_raw")).alias("_key"))
+    texts = keyed.select("_share", "_key").distinct()
+    prefixes = texts.select("_key").distinct().select(
+        "_key", F.explode(F.sequence(F.lit(0), F.length("_key"))).alias("_length"))
     best = (prefixes.withColumn("prefix", F.expr("substring(_key, 1, _length)"))
             .join(dictionary.select("prefix", "port", "priority"), "prefix")
             .groupBy("_key").agg(F.min_by("port", "priority").alias("port_matched")))
-    return out.join(best, "_key", "left").drop("_key")
+    return keyed.join(texts.join(best, "_key"), ["_share", "_key"]).select(id_col, "port_matched")
+
+
+def match_ports(df: DataFrame, details_col: str, dictionary: DataFrame, id_col: str = "row_id") -> DataFrame:
+    """Add ``port_raw`` and ``port_matched`` for every row; ``id_col`` must be unique.
+
+    ``port_raw`` is the stripped details text if it starts with 'at ', else
+    null. ``port_matched`` is null where no prefix of the dictionary fits.
+    """
+    out = df.withColumn("port_raw", anchorage_text(F.col(details_col)))
+    return out.join(find_ports(out, dictionary, id_col), id_col, "left")

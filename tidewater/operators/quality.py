@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.transactions import MIN_SLOTS, TX, slot_count
+from tidewater.operators.transactions import N_SLOTS, TX, number_slots
 from tidewater.operators.windows import DEFAULT_RADII
 
 
@@ -63,24 +63,21 @@ def supplier_count_mismatches(rows: DataFrame, tx: DataFrame) -> DataFrame:
 
 def duration_total_mismatches(tx: DataFrame) -> DataFrame:
     """Total transfer hours that differ from the hours of the first nine slots by more than 0.01."""
-    slot_sum = sum(F.coalesce(F.col(f"duration_STS{k}"), F.lit(0)) for k in range(1, MIN_SLOTS + 1))
+    slot_sum = sum(F.coalesce(F.col(f"duration_STS{k}"), F.lit(0)) for k in range(1, N_SLOTS + 1))
     return (tx.withColumn("slot_sum", slot_sum.cast("bigint"))
             .where(F.col("duration_STS").isNotNull()
                    & (F.abs(F.col("duration_STS") - F.col("slot_sum")) > 0.01))
             .select(TX, "duration_STS", "slot_sum"))
 
 
-def last_sts_mismatches(tx: DataFrame) -> DataFrame:
+def last_sts_mismatches(rows: DataFrame, tx: DataFrame) -> DataFrame:
     """Final transfer end that differs from the end of slot ``supplier_n`` (nulls equal)."""
-    k = F.col("supplier_n").cast("int") - 1
-    dates = F.array(*[F.col(f"end_STS{i}") for i in range(1, slot_count(tx) + 1)])
-    hours = F.array(*[F.col(f"endhour_STS{i}") for i in range(1, slot_count(tx) + 1)])
-    out = tx.where(F.col("supplier_n") > 0).select(
-        TX, "supplier_n",
-        F.get(dates, k).alias("expected_end_STS_final"),
-        F.col("end_STS_final").alias("actual_end_STS_final"),
-        F.get(hours, k).alias("expected_endhour_STS_final"),
-        F.col("endhour_STS_final").alias("actual_endhour_STS_final"))
+    slots = number_slots(rows.where(F.col("is_duplicate") == 0)).select(
+        TX, F.col("sts_seq").cast("bigint").alias("supplier_n"),
+        F.col("end_STS").alias("expected_end_STS_final"), F.col("endhour_STS").alias("expected_endhour_STS_final"))
+    out = tx.where(F.col("supplier_n") > 0).join(slots, [TX, "supplier_n"], "left").select(
+        TX, "supplier_n", "expected_end_STS_final", F.col("end_STS_final").alias("actual_end_STS_final"),
+        "expected_endhour_STS_final", F.col("endhour_STS_final").alias("actual_endhour_STS_final"))
     same = (F.col("expected_end_STS_final").eqNullSafe(F.col("actual_end_STS_final"))
             & F.col("expected_endhour_STS_final").eqNullSafe(F.col("actual_endhour_STS_final")))
     return out.where(~same)

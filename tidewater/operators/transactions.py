@@ -1,17 +1,16 @@
 """Transaction aggregates over clean rows: span, attributes, ports and transfer slots.
 
 Everything that can be computed as a partial aggregate is computed in one
-``groupBy(transaction_id)``. Transfer lines are gathered as a small ordered
-array of slot structs (a transaction has a bounded number of transfers), and
-location lists are pre-aggregated to distinct values before they are
-gathered, so no list grows with the number of lines of a transaction.
+``groupBy(transaction_id)``, totals over all transfers included. The wide
+table takes the first nine transfers of a transaction, which each task picks
+before the shuffle; all of them are rows of the long table of ``number_slots``.
+No task or row gathers the transfers of a transaction, and location lists are
+reduced to distinct values first.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.times import elapsed_whole_hours
@@ -21,9 +20,10 @@ ATTRIBUTE_COLUMNS = ("vessel_name", "vessel_code", "vessel_type",
                      "in_service_commission", "dwt", "gt", "draught")
 SLOT_FIELDS = ("supplier", "start_STS", "starthour_STS", "end_STS", "endhour_STS", "duration_STS")
 LIST_SEPARATOR = "; "
-# Slots that every wide transaction table has and that audits list; larger
-# transactions in the data widen the table.
-MIN_SLOTS = 9
+# Slots of the wide transaction table, which audits list too.
+N_SLOTS = 9
+# Transfers without any time that are numbered together, at most.
+UNTIMED_BLOCK = 1 << 16
 
 
 def first_known(col: str, order: str = "row_id") -> Column:
@@ -49,9 +49,20 @@ def slot_struct() -> Column:
     )
 
 
+def transfers(clean: DataFrame) -> DataFrame:
+    """The transfer lines as (transaction_id, slot)."""
+    return clean.where(F.col("is_sts") == 1).select(TX, slot_struct().alias("slot"))
+
+
 def transaction_rollup(clean: DataFrame) -> DataFrame:
-    """One row per transaction with clean rows: span, first attributes, transfer slots."""
+    """One row per transaction with clean rows: span, first attributes, number,
+    total hours and last end of its transfers.
+
+    ``duration_STS`` adds up the rounded hours of the transfers; it and the
+    end of the last one are null without transfers.
+    """
     sts = F.col("is_sts") == 1
+    hours = elapsed_whole_hours(F.col("start_dt"), F.col("end_dt"))
     agg = clean.groupBy(TX).agg(
         F.min("start_dt").alias("_start_raw"),
         F.max("end_dt").alias("_end_raw"),
@@ -59,7 +70,8 @@ def transaction_rollup(clean: DataFrame) -> DataFrame:
         F.max("end_dt_round").alias("_end_round"),
         *[first_known(c) for c in ATTRIBUTE_COLUMNS],
         F.count_if(sts).alias("supplier_n"),
-        F.sort_array(F.collect_list(F.when(sts, slot_struct()))).alias("_slots"),
+        F.sum(F.when(sts, F.coalesce(hours, F.lit(0)))).alias("duration_STS"),
+        F.max(F.when(sts, slot_struct())).alias("_last"),
     )
     return agg.select(
         TX, *ATTRIBUTE_COLUMNS,
@@ -69,21 +81,44 @@ def transaction_rollup(clean: DataFrame) -> DataFrame:
         F.hour("_end_round").alias("endhour"),
         elapsed_whole_hours(F.col("_start_raw"), F.col("_end_raw")).alias("duration"),
         F.col("supplier_n").cast("bigint").alias("supplier_n"),
-        F.col("_slots").alias("slots"),
+        F.col("duration_STS").cast("bigint").alias("duration_STS"),
+        F.col("_last.end_STS").alias("end_STS_final"),
+        F.col("_last.endhour_STS").alias("endhour_STS_final"),
     )
 
 
-def slot_summary(tx: DataFrame) -> DataFrame:
-    """Total of the rounded slot hours and the end of the last slot."""
-    n = F.size("slots")
-    last = F.get(F.col("slots"), n - 1)
-    total = F.aggregate("slots", F.lit(0).cast("bigint"),
-                        lambda acc, s: acc + F.coalesce(s["duration_STS"], F.lit(0).cast("bigint")))
-    return tx.withColumns({
-        "duration_STS": F.when(n > 0, total).cast("bigint"),
-        "end_STS_final": last["end_STS"],
-        "endhour_STS_final": last["endhour_STS"],
-    })
+def number_slots(clean: DataFrame, untimed_block: int = UNTIMED_BLOCK) -> DataFrame:
+    """Every transfer line with ``sts_seq``, its number in its transaction from 1.
+
+    Transfers are counted per day first, then inside each day, so that a
+    transaction with very many is spread over tasks. Those without a start
+    follow by the day of their end, those without any time in blocks of lines.
+    """
+    timed = F.when(~F.col("slot._s_null"), 0).when(~F.col("slot._e_null"), 1).otherwise(2)
+    part = [TX, "_timed", "_day", "_block"]
+    lines = transfers(clean).withColumns({
+        "_timed": timed,
+        "_day": F.coalesce(F.to_date("slot._s"), F.to_date("slot._e"), F.lit("1970-01-01").cast("date")),
+        "_block": F.when(timed == 2, F.floor(F.col("slot.row_id") / F.lit(untimed_block))).otherwise(0)})
+    before = Window.partitionBy(TX).orderBy(*part[1:]).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (lines.groupBy(*part).agg(F.count(F.lit(1)).alias("_n"))
+               .select(*part, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_earlier")))
+    inside = Window.partitionBy(*part).orderBy("slot")
+    return (lines.withColumn("_place", F.row_number().over(inside)).join(offsets, part)
+            .select(TX, (F.col("_earlier") + F.col("_place")).cast("int").alias("sts_seq"), "slot.row_id",
+                    *[f"slot.{f}" for f in SLOT_FIELDS]))
+
+
+def first_slots(clean: DataFrame) -> DataFrame:
+    """The first nine transfers of each transaction side by side, in columns numbered from 1.
+
+    Spark applies the limit on the row number before the shuffle as well, so a
+    task sends at most nine transfers per transaction.
+    """
+    in_order = Window.partitionBy(TX).orderBy("slot")
+    first = transfers(clean).withColumn("_seq", F.row_number().over(in_order)).where(F.col("_seq") <= N_SLOTS)
+    return first.groupBy(TX).agg(*[F.max(F.when(F.col("_seq") == k, F.col(f"slot.{f}"))).alias(f"{f}{k}")
+                                   for k in range(1, N_SLOTS + 1) for f in SLOT_FIELDS])
 
 
 def resolve_ports(clean: DataFrame) -> DataFrame:
@@ -124,28 +159,9 @@ def attach_ports(tx: DataFrame, ports: DataFrame) -> DataFrame:
             .withColumn("port_multi_flag", F.coalesce("port_multi_flag", F.lit(0)).cast("int")))
 
 
-def widen_slots(tx: DataFrame, n_slots: int) -> DataFrame:
-    """Spread the slot array over numbered columns 1..n_slots.
-
-    ``n_slots`` must be at least the largest transaction's number of slots, or
-    the later ones get no columns.
-    """
-    cols = {}
-    for k in range(1, n_slots + 1):
-        slot = F.get(F.col("slots"), k - 1)
-        for f in SLOT_FIELDS:
-            cols[f"{f}{k}"] = slot[f]
-    return tx.withColumns(cols)
-
-
-def slot_columns(n_slots: int) -> list[str]:
-    return [f"{f}{k}" for k in range(1, n_slots + 1) for f in SLOT_FIELDS]
-
-
-def slot_count(tx: DataFrame) -> int:
-    """Number of slot column groups in a wide transaction table."""
-    return sum(bool(re.fullmatch(r"supplier\d+", c)) for c in tx.columns)
+def slot_columns() -> list[str]:
+    return [f"{f}{k}" for k in range(1, N_SLOTS + 1) for f in SLOT_FIELDS]
 
 
-def supplier_columns(n_slots: int) -> list[str]:
-    return [f"supplier{k}" for k in range(1, n_slots + 1)]
+def supplier_columns() -> list[str]:
+    return [f"supplier{k}" for k in range(1, N_SLOTS + 1)]

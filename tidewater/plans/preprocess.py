@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +12,9 @@ from tidewater.functions.times import round_to_hour, timestamp_from_parts, times
 from tidewater.functions.vessels import VESSEL_FIELDS, parse_vessel
 from tidewater.operators.dedup import flag_duplicate_rows
 from tidewater.operators.ordering import DEFAULT_BLOCK_SIZE, sequence_log
-from tidewater.operators.ports import match_ports
+from tidewater.operators.ports import anchorage_text, find_ports
 from tidewater.sources.log_sheets import LOG_COLUMNS, data_lines
+from tidewater.sources.stages import StageStore
 
 ROW_COLUMNS = (
     "row_id", "transaction_id", "is_duplicate",
@@ -73,8 +72,8 @@ def add_time_columns(df: DataFrame, stripped: bool = False) -> DataFrame:
     })
 
 
-def type_lines(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Every per-line field of the data lines except the vessel, before any shuffle.
+def type_lines(lines: DataFrame) -> DataFrame:
+    """Every field of the data lines that the line alone decides, except the vessel.
 
     Parsing happens before the ordering window, so later filters see plain
     columns and are not inlined with the parsers.
@@ -86,9 +85,9 @@ def type_lines(lines: DataFrame, dictionary: DataFrame) -> DataFrame:
         "duration_hours": parse_duration(F.col("_duration_s"), stripped=True),
         "draught": parse_draught(F.col("_draught_s"), stripped=True),
         "supplier_raw": extract_supplier(F.col("_details_s"), F.col("operation"), stripped=True),
+        "port_raw": anchorage_text(F.col("_details_s"), stripped=True),
     })
     df = add_time_columns(df, stripped=True)
-    df = match_ports(df, "_details_s", dictionary, stripped=True)
     return df.drop("_start_s", "_end_s", "_duration_s", "_draught_s", "_details_s")
 
 
@@ -103,35 +102,30 @@ def vessel_record(text: Column) -> Column:
     return F.struct(text.alias("text"), parse_vessel(text).alias("parsed"))
 
 
-def sequence_typed(lines: DataFrame, dictionary: DataFrame,
-                   block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+def sequence_typed(lines: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Type the data lines, number them and fill the parsed vessel down each transaction.
 
     Typing runs after the shuffle into blocks, on every partition; the
     vessel cell is parsed only on the lines that carry it.
     """
     seq = sequence_log(lines, marker="vessel_raw", carry=vessel_record, block_size=block_size,
-                       prepare=lambda df: type_lines(df, dictionary))
+                       prepare=type_lines)
     return seq.withColumns({
         "vessel_raw": F.col("carried.text"),
         **{f: F.col(f"carried.parsed.{f}") for f in VESSEL_FIELDS},
     }).drop("carried")
 
 
-def preprocess(lines: DataFrame, dictionary: DataFrame,
-               block_size: int = DEFAULT_BLOCK_SIZE,
-               materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+def preprocess(lines: DataFrame, dictionary: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """The 30-column row table: segmented, typed, port-matched, repeats flagged.
 
-    The sequenced lines feed both the repeat-key aggregate and the join that
-    flags repeats; ``materialize`` (for example a write to the checkpoint
-    folder) lets them be computed once.
+    The sequenced lines are written once. The search for repeats and that for
+    ports read only their columns of them, and both results come back to the
+    lines by row id, in one shuffle for both.
     """
-    typed = sequence_typed(data_lines(lines), dictionary, block_size)
-    if materialize is not None:
-        typed = materialize(typed)
+    typed = StageStore(lines.sparkSession, "typed").put("lines", sequence_typed(data_lines(lines), block_size))
     flagged = flag_duplicate_rows(typed, DUPLICATE_LINE_KEY)
-    return flagged.select(*ROW_COLUMNS)
+    return flagged.join(find_ports(typed, dictionary), "row_id", "left").select(*ROW_COLUMNS)
 
 
 def clean_rows(rows: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.operators.dedup import best_per_group, rank_in_groups
-from tidewater.operators.transactions import (MIN_SLOTS, TX, attach_ports, resolve_ports, slot_columns,
-                                              slot_summary, transaction_rollup, widen_slots)
+from tidewater.operators.transactions import (TX, attach_ports, first_slots, resolve_ports, slot_columns,
+                                              transaction_rollup)
 from tidewater.plans.preprocess import clean_rows
 
 BASE_COLUMNS = (
@@ -22,33 +22,23 @@ SUMMARY_COLUMNS = ("supplier_n", "duration_STS", "end_STS_final", "endhour_STS_f
 DUPLICATE_KEY = ("vessel_code", "startdate", "starthour", "enddate", "endhour", "port")
 
 
-def transaction_columns(n_slots: int = MIN_SLOTS) -> list[str]:
-    return [*BASE_COLUMNS, *slot_columns(n_slots), *SUMMARY_COLUMNS]
+TRANSACTION_COLUMNS = (*BASE_COLUMNS, *slot_columns(), *SUMMARY_COLUMNS)
 
 
-def transactions_with_slots(rows: DataFrame) -> DataFrame:
-    """Transactions before duplicate removal, with the ordered slot array kept."""
+def summarize_transactions(rows: DataFrame) -> DataFrame:
+    """Transactions before duplicate removal, without their single transfers."""
     clean = clean_rows(rows)
-    tx = slot_summary(transaction_rollup(clean))
-    return attach_ports(tx, resolve_ports(clean))
-
-
-def max_slots(rows: DataFrame) -> int:
-    """Most transfer lines of any transaction (one aggregate job)."""
-    clean = clean_rows(rows).where(F.col("is_sts") == 1)
-    row = clean.groupBy(TX).count().agg(F.max("count").alias("n")).collect()[0]
-    return int(row["n"] or 0)
+    return attach_ports(transaction_rollup(clean), resolve_ports(clean))
 
 
 def transactions_before_dedup(rows: DataFrame) -> DataFrame:
     """The wide transaction table before duplicate transactions are removed.
 
-    It has slot columns for every transfer of the largest transaction, nine at
-    least. Finding that number is one small job over ``rows``, which should be
-    a stored table.
+    It shows the first nine transfers of each transaction; number, total hours
+    and last end cover all of them, and ``number_slots`` lists them all.
     """
-    n_slots = max(max_slots(rows), MIN_SLOTS)
-    return widen_slots(transactions_with_slots(rows), n_slots).select(*transaction_columns(n_slots))
+    wide = summarize_transactions(rows).join(first_slots(clean_rows(rows)), TX, "left")
+    return wide.select(*TRANSACTION_COLUMNS)
 
 
 def duplicate_candidates(tx: DataFrame) -> DataFrame:
@@ -75,7 +65,7 @@ def keep_best(tx: DataFrame) -> DataFrame:
 
 
 def build_transactions(rows: DataFrame) -> DataFrame:
-    """One row per surviving transaction: 17 base, 6 per slot and 4 summary columns."""
+    """One row per surviving transaction: 17 base, 54 slot and 4 summary columns."""
     return keep_best(transactions_before_dedup(rows))
 
 

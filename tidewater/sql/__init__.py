@@ -27,7 +27,7 @@ PATTERNS = {
     "code_and_dash": r"\([0-9]+\)" + WS + r"*[-–—]",
     "status": r"," + WS + r"*(In Service/Commission|In Casualty or Repairing|Laid-Up|To Be Broken Up|Broken Up)",
 }
-# Least width of the wide transaction table, and the slots that audits cover.
+# Slots of the wide transaction table.
 N_SLOTS = 9
 _SLOT_FIELDS = ("supplier", "start_STS", "starthour_STS", "end_STS", "endhour_STS", "duration_STS")
 _QUERY = re.compile(r"\{@(\w+)\}")
@@ -35,16 +35,14 @@ _FIGURE = re.compile(r"\{figure\((\w+)\)\}")
 _STRIP = re.compile(r"\{strip\(((?:[^{}()]|\((?:[^()]|\([^()]*\))*\))*)\)\}")
 
 
-def _generated(n_slots: int) -> dict[str, str]:
+def _generated() -> dict[str, str]:
     return {
         "slot_pivot": ",\n           ".join(
             f"max({f}) FILTER (WHERE sts_seq = {k}) AS {f}{k}"
-            for k in range(1, n_slots + 1) for f in _SLOT_FIELDS),
-        "slot_columns": ", ".join(f"w.{f}{k}" for k in range(1, n_slots + 1) for f in _SLOT_FIELDS),
+            for k in range(1, N_SLOTS + 1) for f in _SLOT_FIELDS),
+        "slot_columns": ", ".join(f"w.{f}{k}" for k in range(1, N_SLOTS + 1) for f in _SLOT_FIELDS),
         "suppliers": ", ".join(f"supplier{k}" for k in range(1, N_SLOTS + 1)),
         "slot_duration_sum": " + ".join(f"coalesce(duration_STS{k}, 0)" for k in range(1, N_SLOTS + 1)),
-        "slot_end_dates": ", ".join(f"end_STS{k}" for k in range(1, n_slots + 1)),
-        "slot_end_hours": ", ".join(f"endhour_STS{k}" for k in range(1, n_slots + 1)),
     }
 
 
@@ -57,9 +55,9 @@ def _figure(column: str) -> str:
             f" THEN TRY_CAST(replace({column}, ',', '') AS DOUBLE) END")
 
 
-def _expand(text: str, fragments: dict[str, str], n_slots: int) -> str:
+def _expand(text: str, fragments: dict[str, str]) -> str:
     text = _QUERY.sub(lambda m: (_HERE / f"{m.group(1)}.sql").read_text(), text)
-    fragments = {**fragments, **_generated(n_slots)}
+    fragments = {**fragments, **_generated()}
     for _ in range(4):
         for name, body in fragments.items():
             text = text.replace("{" + name + "}", body)
@@ -74,9 +72,9 @@ def _fragments() -> dict[str, str]:
     return {p.stem[1:]: p.read_text() for p in sorted(_HERE.glob("_*.sql"))}
 
 
-def read_sql(name: str, n_slots: int = N_SLOTS) -> str:
-    """The expanded DuckDB SQL of query ``name``; ``n_slots`` is the wide table's width."""
-    return _expand((_HERE / f"{name}.sql").read_text(), _fragments(), n_slots)
+def read_sql(name: str) -> str:
+    """The expanded DuckDB SQL of query ``name``."""
+    return _expand((_HERE / f"{name}.sql").read_text(), _fragments())
 
 
 def oracle_queries() -> dict[str, str]:

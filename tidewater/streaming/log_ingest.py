@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.vessels import VESSEL_FIELDS
 from tidewater.operators.ordering import sequence_log
+from tidewater.operators.ports import find_ports
 from tidewater.plans.preprocess import DUPLICATE_LINE_KEY, ROW_COLUMNS, type_lines, vessel_record
 from tidewater.sources.log_sheets import data_lines
 
@@ -86,10 +87,9 @@ class RowTableStore:
                 "n_markers": int(row["n_markers"]), "end_vessel": row["end_vessel"]}
 
 
-def _continue_log(lines: DataFrame, dictionary: DataFrame, state: dict) -> DataFrame:
+def _continue_log(lines: DataFrame, state: dict) -> DataFrame:
     """Type and number a batch's data lines as the continuation of the log so far."""
-    seq = sequence_log(lines, marker="vessel_raw", carry=vessel_record,
-                       prepare=lambda df: type_lines(df, dictionary))
+    seq = sequence_log(lines, marker="vessel_raw", carry=vessel_record, prepare=type_lines)
     carried = F.col("carried")
     if state["end_vessel"] is not None:
         carried = F.coalesce(carried, vessel_record(F.lit(state["end_vessel"])))
@@ -124,9 +124,9 @@ def ingest_sheets(spark: SparkSession, raw: DataFrame, dictionary: DataFrame,
     if new.isEmpty():
         return None
 
-    # Typed and numbered lines, written once: both the repeat test and the rows read them.
+    # Typed and numbered lines, written once: the tests for repeats and ports and the rows read them.
     typed_path = store.part("staging", batch)
-    _continue_log(lines, dictionary, state).write.mode("overwrite").parquet(typed_path)
+    _continue_log(lines, state).write.mode("overwrite").parquet(typed_path)
     typed = spark.read.parquet(typed_path)
 
     keys = list(DUPLICATE_LINE_KEY)
@@ -135,7 +135,7 @@ def ingest_sheets(spark: SparkSession, raw: DataFrame, dictionary: DataFrame,
     if seen is not None:
         firsts = firsts.join(seen.select(*keys), _null_safe_on(firsts, seen, keys), "left_anti")
     kept = firsts.select("row_id", F.lit(0).alias("_kept"))
-    rows = (typed.join(kept, "row_id", "left")
+    rows = (typed.join(kept, "row_id", "left").join(find_ports(typed, dictionary), "row_id", "left")
             .withColumn("is_duplicate", F.coalesce("_kept", F.lit(1)).cast("int"))
             .select(*ROW_COLUMNS))
 

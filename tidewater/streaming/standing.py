@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators.transactions import TX
 from tidewater.plans.preprocess import clean_rows
-from tidewater.plans.transactions import DUPLICATE_KEY, transactions_with_slots
+from tidewater.plans.transactions import DUPLICATE_KEY, summarize_transactions
 from tidewater.streaming.batches import BatchStore
 
 VALUES = (*DUPLICATE_KEY, "supplier_n", "duration_STS")
@@ -93,7 +93,7 @@ def _versions(clean: DataFrame, is_new, newest: int) -> DataFrame:
     steps = clean.where(is_new).select(TX, F.col("delivery").alias("since")).distinct()
     # A version is worked out like a transaction of its own, under a number made of both.
     lines = clean.join(steps, TX).where("delivery <= since").withColumn(TX, F.col(TX) * (newest + 1) + F.col("since"))
-    found = transactions_with_slots(lines).select(
+    found = summarize_transactions(lines).select(
         F.expr(f"{TX} div {newest + 1}").alias(TX), (F.col(TX) % (newest + 1)).cast("int").alias("since"), *VALUES)
     alone = F.concat(F.lit("alone "), F.col(TX).cast("string"))
     known = F.col("startdate").isNotNull() & F.col("enddate").isNotNull()
