@@ -257,6 +257,14 @@ def build_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return _transactions(spark, folder)
 
 
+def compare_log_versions(old_log: DataFrame, new_log: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Which transactions a corrected export of the log adds, removes or changes against the one before."""
+    store = StageStore(new_log.sparkSession, "versions")
+    kept = [store.put(name, tx_plan.keep_best(tx_plan.summarize_transactions(
+        store.put(f"{name}_rows", preprocess(log, dictionary))))) for name, log in (("old", old_log), ("new", new_log))]
+    return tx_plan.compare_transactions(*kept)
+
+
 def rank_duplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Rank of every candidate within its duplicate group; 1 is kept."""
     return tx_plan.rank_duplicate_transactions(_duplicate_candidates(spark, folder))

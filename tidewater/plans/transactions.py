@@ -83,3 +83,24 @@ def classify_duplicate_groups(candidates: DataFrame) -> DataFrame:
         F.when(F.col("n_scored") >= 2, "real").otherwise("shell").alias("dup_class"),
         (F.col("dup_rank") == 1).cast("int").alias("kept"),
     )
+
+
+def compare_transactions(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Transactions that ``new`` adds, removes or changes against ``old``, both without duplicates.
+
+    Ids differ between versions of a log, so a transaction is known by its
+    duplicate key (nulls equal); those without a known span are left out. It has
+    changed if number or total hours of its transfers differ. Both versions
+    are grouped by that key together, which takes one shuffle and no join.
+    """
+    figures = ("supplier_n", "duration_STS")
+    versions = [tx.where("startdate is not null and enddate is not null")
+                .select(*DUPLICATE_KEY, F.lit(name).alias("version"), *figures)
+                for name, tx in (("old", old), ("new", new))]
+    both = versions[0].union(versions[1]).groupBy(*DUPLICATE_KEY).agg(*[
+        F.max(F.when(F.col("version") == name, F.col(c))).alias(f"{name}_{c}") for c in figures for name in ("old", "new")])
+    same = [F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in figures]
+    status = (F.when(F.col("old_supplier_n").isNull(), "added").when(F.col("new_supplier_n").isNull(), "removed")
+              .otherwise("changed"))
+    return both.where(~(same[0] & same[1])).select(
+        *DUPLICATE_KEY, status.alias("status"), *[f"{name}_{c}" for c in figures for name in ("old", "new")])
