@@ -49,9 +49,23 @@ from tidewater.streaming.hourly import (HourlyTable, forecast_hour_updates, read
 from tidewater.streaming.revisions import revisions_of, take_reports
 from tidewater.streaming.standing import changes_of, in_deliveries, take_deliveries
 
+# Constraint propagation makes planning slow on the many parsed columns; it only
+# infers extra not-null filters.
+_SQL_SETTINGS = {"spark.sql.constraintPropagation.enabled": "false"}
+
+
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Apply the SQL settings the jobs' plans need."""
+    for key, value in _SQL_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+    return spark
+
+
 # -- inputs ---------------------------------------------------------------
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
+    prepare_session(spark)
     return read_table(spark, folder, "bunker_log")
 
 
@@ -194,6 +208,7 @@ def row_table_from_files(spark: SparkSession, dictionary: DataFrame, csv_dir: st
     if not found:
         raise ValueError("name a folder of CSV or of Parquet exports")
     lines = found[0] if len(found) == 1 else found[0].union(found[1])
+    prepare_session(spark)
     return checkpoint_stage(preprocess(lines, dictionary), out_dir or new_run_folder(spark, "row_table"))
 
 
@@ -259,7 +274,7 @@ def build_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_log_versions(old_log: DataFrame, new_log: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Which transactions a corrected export of the log adds, removes or changes against the one before."""
-    store = StageStore(new_log.sparkSession, "versions")
+    store = StageStore(prepare_session(new_log.sparkSession), "versions")
     kept = [store.put(name, tx_plan.keep_best(tx_plan.summarize_transactions(
         store.put(f"{name}_rows", preprocess(log, dictionary))))) for name, log in (("old", old_log), ("new", new_log))]
     return tx_plan.compare_transactions(*kept)
@@ -621,6 +636,7 @@ def deliver_dataset(spark: SparkSession, folder: str, out_dir: str | None = None
     parameters (``weights``: open probability by weather index) have changed are
     made anew, the others are left as they are.
     """
+    prepare_session(spark)
     names = ("bunker_log", "port_prefixes", "anchorage_status", "weather_forecast")
     log, ports, status, forecast = [files_digest(spark, table_path(folder, name)) for name in names]
     out = Delivery(spark, out_dir or new_run_folder(spark, "delivery"))
@@ -718,6 +734,7 @@ def incremental_log_ingest(spark: SparkSession, folder: str, store_dir: str | No
     skipped, so calling this again as sheets arrive keeps the row table
     current without reprocessing old sheets.
     """
+    prepare_session(spark)
     store = RowTableStore(spark, store_dir or new_run_folder(spark, "row_table"))
     raw = _log(spark, folder) if sheets is None else sheets
     ingest_sheets(spark, raw, _dictionary(spark, folder), store)
