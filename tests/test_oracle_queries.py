@@ -18,7 +18,8 @@ ODD_QUERIES = ("preprocess_log", "build_transactions", "run_all_stages", "resolv
                "transaction_sts_slots", "collapse_forecast", "check_last_sts",
                "check_duration_totals", "audit_repeated_supplier", "supplier_work_periods",
                "audit_series_gaps", "closure_share_by_index", "anchorage_day_panel",
-               "forecast_known_at_start", "refuelling_waits", "closure_spells")
+               "forecast_known_at_start", "refuelling_waits", "closure_spells",
+               "complete_vessel_details")
 
 
 @pytest.mark.parametrize("name", sorted(SQL))

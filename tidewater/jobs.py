@@ -19,6 +19,7 @@ from tidewater.functions.measures import (ANCHORAGE, TRANSFER, extract_supplier,
 from tidewater.functions.text import normalize_location
 from tidewater.functions.vessels import VESSEL_FIELDS, parse_vessel
 from tidewater.operators import audits, quality
+from tidewater.operators.completion import fill_from_nearest, find_codes
 from tidewater.operators.gaps import series_gaps
 from tidewater.operators.periods import merge_spans
 from tidewater.operators.dedup import flag_duplicate_rows as _flag_duplicate_rows
@@ -500,6 +501,19 @@ def closure_spells(spark: SparkSession, folder: str) -> DataFrame:
     return _stays(spark, folder, _closure_spells)
 
 
+def complete_vessel_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Code, type and tonnages of each transaction's vessel, gaps filled from its other transactions."""
+    store = StageStore(spark)
+    rows = _rows(spark, folder, store)
+    tx = tx_plan.keep_best(tx_plan.summarize_transactions(rows))
+    texts = clean_rows(rows).groupBy(TX).agg(F.max("vessel_raw").alias("vessel_text"))
+    details = ["vessel_type", "dwt", "gt"]
+    own = store.put("own", tx.select(TX, "vessel_code", *details).join(texts, TX))
+    coded = store.put("coded", find_codes(own).drop("vessel_text"))
+    return fill_from_nearest(coded, "vessel_code", TX, details).select(
+        TX, "vessel_code", "code_source", *details, "n_completed")
+
+
 # -- quality checks -------------------------------------------------------
 
 def check_transaction_counts(spark: SparkSession, folder: str) -> DataFrame:
