@@ -78,20 +78,35 @@ def test_near_duplicates(rows, docs):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, r in expected.items() if i == r}
 
 
-@pytest.mark.parametrize("group", [30, 200_000])
-def test_repeated_passages(rows, docs, group):
-    first, words = {}, {i: (t or "").encode().split() for i, t, *_ in rows}
+def without_repeats(texts, n):
+    """Words, removed words and digest of the rest for each (id, text), by comparing all windows of n words."""
+    first, words = {}, {i: (t or "").encode().split() for i, t in texts}
     for i, own in words.items():
-        for k in range(len(own) - 49):
-            first.setdefault(tuple(own[k:k + 50]), i)
+        for k in range(len(own) - n + 1):
+            first.setdefault(tuple(own[k:k + n]), i)
     expected = {}
     for i, own in words.items():
         gone = [False] * len(own)
-        for k in range(len(own) - 49):
-            if first[tuple(own[k:k + 50])] < i:
-                gone[k:k + 50] = [True] * 50
+        for k in range(len(own) - n + 1):
+            if first[tuple(own[k:k + n])] < i:
+                gone[k:k + n] = [True] * n
         kept = b" ".join(w for w, out in zip(own, gone) if not out)
         expected[i] = (len(own), sum(gone), hashlib.sha256(kept).hexdigest())
+    return expected
+
+
+@pytest.mark.parametrize("n_words, group", [(1, 2), (2, 3), (5, 1), (8, 4), (13, 7), (13, 1000)])
+def test_repeats_among_few_words(spark, n_words, group):
+    """Few different words, so that prefixes are crowded and trees overlap."""
+    draw = np.random.default_rng(n_words)
+    texts = [(i, " ".join(draw.choice(["a", "b", "c"], draw.integers(0, 40), p=[0.8, 0.15, 0.05]))) for i in range(60)]
+    found = repeats.repeat_digests(spark.createDataFrame(texts, "doc_id long, text string"), n_words, group)
+    assert {r[0]: tuple(r)[1:] for r in found.collect()} == without_repeats(texts, n_words)
+
+
+@pytest.mark.parametrize("group", [30, 200_000])
+def test_repeated_passages(rows, docs, group):
+    expected = without_repeats([r[:2] for r in rows], 50)
     got = {r[0]: tuple(r)[1:] for r in repeats.repeat_digests(docs, group_suffixes=group).collect()}
     assert got == expected
     if group > 30:
