@@ -23,7 +23,7 @@ Texts with equal words are treated once.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -131,20 +131,25 @@ def _text_id(hashes: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(hashes.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _anchors(hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each window, where its anchor begins (the first of equal ones) and the anchor's hash."""
-    gram = _gram(n_words)
-    low, width, size = windows(hashes, gram), n_words - gram + 1, 1
-    at = np.arange(len(low))
-
-    def lower(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.where(low[b] < low[a], b, a)
-
+def _over_windows(items: np.ndarray, n_words: int, pick: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each window, what ``pick`` leaves of the items of its n-grams; earlier ones come first."""
+    width, size = n_words - _gram(n_words) + 1, 1
     while size * 2 <= width:
-        at = lower(at[:-size], at[size:])
+        items = pick(items[:-size], items[size:])
         size *= 2
-    at = lower(at[:len(at) - width + size], at[width - size:])
-    return at, low[at].view(np.int64)
+    return pick(items[:len(items) - width + size], items[width - size:])
+
+
+def _anchor_hashes(hashes: np.ndarray, n_words: int) -> np.ndarray:
+    """For each window, the hash of its anchor."""
+    return _over_windows(windows(hashes, _gram(n_words)), n_words, np.minimum).view(np.int64)
+
+
+def _anchors(hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window, where its anchor begins (the first of equal ones) and the anchor's hash."""
+    grams = windows(hashes, _gram(n_words))
+    at = _over_windows(np.arange(len(grams)), n_words, lambda a, b: np.where(grams[b] < grams[a], b, a))
+    return at, grams[at].view(np.int64)
 
 
 def _gram(n_words: int) -> int:
@@ -170,7 +175,7 @@ def _summaries(docs: DataFrame, n_words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").cast(pa.int64()), pa.array([len(x) for x in own], pa.int64()),
                      pa.array([_text_id(x) for x in own], pa.int64()), pa.array(digests, pa.string()),
-                     lists([np.unique(_anchors(x, n_words)[1]) if len(x) >= n_words else x[:0].view(np.int64)
+                     lists([np.unique(_anchor_hashes(x, n_words)) if len(x) >= n_words else x[:0].view(np.int64)
                             for x in own], pa.int64())],
                     ["doc_id", "n_words", "text_id", "sha256", "minima"])
 
