@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from tidewater.functions.vessels import parse_vessel
+from tidewater.functions.text import WHITE_SPACE, strip
+from tidewater.functions.vessels import add_vessel, parse_vessel
 from tidewater.operators.ports import match_ports
 
 # Vessel cells made up for the test.
@@ -35,6 +36,19 @@ def test_null_vessel_cell(spark):
     assert rows.select(parse_vessel(F.col("raw")).alias("v")).first()["v"] is None
 
 
+def test_column_of_vessel_cells_needs_no_interpreted_expression(spark):
+    rows = add_vessel(spark.createDataFrame([(c,) for c in [*CELLS, None]], "raw string"), "raw", "v")
+    assert {r["raw"]: r["v"] and tuple(r["v"]) for r in rows.collect()} == {**CELLS, None: None}
+    assert "lambda" not in rows._jdf.queryExecution().toString()
+
+
+def test_strip_takes_all_white_space(spark):
+    """Each white space character around a text that holds it too."""
+    rows = spark.createDataFrame([(f"{c}{c}a{c}b{c}",) for c in WHITE_SPACE], "raw string")
+    assert [r[0] for r in rows.select(strip(F.col("raw"))).collect()] == [f"a{c}b" for c in WHITE_SPACE]
+    assert all(c.isspace() for c in WHITE_SPACE)
+
+
 def test_large_dictionary_and_empty_prefix(spark):
     lines = spark.createDataFrame(
         [(1, "At  East 7"), (2, "at place 599 b"), (3, "With X"), (4, None), (5, "AT nowhere"), (6, "at ")],

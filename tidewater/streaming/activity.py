@@ -14,12 +14,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.measures import extract_supplier, recode_operation
 from tidewater.functions.times import parse_timestamp, round_to_hour
-from tidewater.functions.vessels import parse_vessel
+from tidewater.functions.vessels import add_vessel
 from tidewater.operators.ordering import sequence_log
 from tidewater.sources.log_sheets import data_lines
 from tidewater.streaming.batches import BatchStore
@@ -44,8 +44,9 @@ def add_sheets(store: BatchStore, log: DataFrame) -> int | None:
         return None
     batch = last["batch"] + 1 if last else 0
 
-    def vessel(text: Column) -> Column:
-        return F.struct(parse_vessel(text)["vessel_code"].alias("code"))
+    def vessel(df: DataFrame, text: str, name: str) -> DataFrame:
+        parsed = add_vessel(df, text, name)
+        return parsed.withColumn(name, F.when(F.col(text).isNotNull(), F.struct(F.col(f"{name}.vessel_code").alias("code"))))
 
     # The code is null both where a vessel has none and before the first vessel cell;
     # only then the vessel of the batch before goes on.

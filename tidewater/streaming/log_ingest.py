@@ -26,10 +26,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.vessels import VESSEL_FIELDS
+from tidewater.functions.vessels import VESSEL_FIELDS, parse_vessel
 from tidewater.operators.ordering import sequence_log
 from tidewater.operators.ports import find_ports
-from tidewater.plans.preprocess import DUPLICATE_LINE_KEY, ROW_COLUMNS, type_lines, vessel_record
+from tidewater.plans.preprocess import DUPLICATE_LINE_KEY, ROW_COLUMNS, add_vessel_record, type_lines
 from tidewater.sources.log_sheets import data_lines
 
 
@@ -89,10 +89,11 @@ class RowTableStore:
 
 def _continue_log(lines: DataFrame, state: dict) -> DataFrame:
     """Type and number a batch's data lines as the continuation of the log so far."""
-    seq = sequence_log(lines, marker="vessel_raw", carry=vessel_record, prepare=type_lines)
+    seq = sequence_log(lines, marker="vessel_raw", carry=add_vessel_record, prepare=type_lines)
     carried = F.col("carried")
     if state["end_vessel"] is not None:
-        carried = F.coalesce(carried, vessel_record(F.lit(state["end_vessel"])))
+        still_open = F.lit(state["end_vessel"])
+        carried = F.coalesce(carried, F.struct(still_open.alias("text"), parse_vessel(still_open).alias("parsed")))
     return seq.withColumns({
         "row_id": F.col("row_id") + F.lit(state["n_lines"]),
         "transaction_id": F.col("transaction_id") + F.lit(state["n_markers"]),
