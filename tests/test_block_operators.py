@@ -81,6 +81,11 @@ def test_shuffle_width_follows_the_input():
     assert shuffle_width((1 << 63) - 1, 200) == 200
 
 
+def test_a_task_of_the_block_shuffle_gets_few_megabytes():
+    """Half a gigabyte of log, which takes some ten gigabytes in memory."""
+    assert shuffle_width(512 << 20, 16) >= 64
+
+
 def test_size_estimate_adds_up_over_joins(spark, tmp_path):
     spark.range(20000).write.parquet(str(tmp_path / "t"))
     table = spark.read.parquet(str(tmp_path / "t"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tidewater.functions.text import WHITE_SPACE, strip
+from tidewater.functions.text import WHITE_SPACE, strip, strip_cells
 from tidewater.functions.vessels import add_vessel, parse_vessel
 from tidewater.operators.ports import match_ports
 
@@ -46,6 +46,7 @@ def test_strip_takes_all_white_space(spark):
     """Each white space character around a text that holds it too."""
     rows = spark.createDataFrame([(f"{c}{c}a{c}b{c}",) for c in WHITE_SPACE], "raw string")
     assert [r[0] for r in rows.select(strip(F.col("raw"))).collect()] == [f"a{c}b" for c in WHITE_SPACE]
+    assert [r[0] for r in rows.select(strip_cells(F.col("raw"))).collect()] == [f"a{c}b" for c in WHITE_SPACE]
     assert all(c.isspace() for c in WHITE_SPACE)
 
 

@@ -26,10 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions.vessels import VESSEL_FIELDS, parse_vessel
-from tidewater.operators.ordering import sequence_log
-from tidewater.operators.ports import find_ports
-from tidewater.plans.preprocess import DUPLICATE_LINE_KEY, ROW_COLUMNS, add_vessel_record, type_lines
+from tidewater.plans.preprocess import DUPLICATE_LINE_KEY, ROW_COLUMNS, number_lines, ports_of_lines, type_lines
 from tidewater.sources.log_sheets import data_lines
 
 
@@ -88,20 +85,10 @@ class RowTableStore:
 
 
 def _continue_log(lines: DataFrame, state: dict) -> DataFrame:
-    """Type and number a batch's data lines as the continuation of the log so far."""
-    seq = sequence_log(lines, marker="vessel_raw", carry=add_vessel_record, prepare=type_lines)
-    carried = F.col("carried")
-    if state["end_vessel"] is not None:
-        still_open = F.lit(state["end_vessel"])
-        carried = F.coalesce(carried, F.struct(still_open.alias("text"), parse_vessel(still_open).alias("parsed")))
-    return seq.withColumns({
+    """Number a batch's data lines as the continuation of the log so far."""
+    return number_lines(lines, open_vessel=state["end_vessel"]).withColumns({
         "row_id": F.col("row_id") + F.lit(state["n_lines"]),
-        "transaction_id": F.col("transaction_id") + F.lit(state["n_markers"]),
-        "_carried": carried,
-    }).withColumns({
-        "vessel_raw": F.col("_carried.text"),
-        **{f: F.col(f"_carried.parsed.{f}") for f in VESSEL_FIELDS},
-    }).drop("carried", "_carried")
+        "transaction_id": F.col("transaction_id") + F.lit(state["n_markers"])})
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys) -> list:
@@ -125,20 +112,20 @@ def ingest_sheets(spark: SparkSession, raw: DataFrame, dictionary: DataFrame,
     if new.isEmpty():
         return None
 
-    # Typed and numbered lines, written once: the tests for repeats and ports and the rows read them.
-    typed_path = store.part("staging", batch)
-    _continue_log(lines, state).write.mode("overwrite").parquet(typed_path)
-    typed = spark.read.parquet(typed_path)
+    # Numbered lines, written once: the tests for repeats and ports and the rows read them.
+    staging = store.part("staging", batch)
+    _continue_log(lines, state).write.mode("overwrite").parquet(staging)
+    numbered = spark.read.parquet(staging)
 
     keys = list(DUPLICATE_LINE_KEY)
-    firsts = typed.groupBy(*keys).agg(F.min("row_id").alias("row_id"))
+    firsts = numbered.groupBy(*keys).agg(F.min("row_id").alias("row_id"))
     seen = store.seen_keys()
     if seen is not None:
         firsts = firsts.join(seen.select(*keys), _null_safe_on(firsts, seen, keys), "left_anti")
     kept = firsts.select("row_id", F.lit(0).alias("_kept"))
-    rows = (typed.join(kept, "row_id", "left").join(find_ports(typed, dictionary), "row_id", "left")
-            .withColumn("is_duplicate", F.coalesce("_kept", F.lit(1)).cast("int"))
-            .select(*ROW_COLUMNS))
+    flagged = (numbered.join(kept, "row_id", "left").join(ports_of_lines(numbered, dictionary), "row_id", "left")
+               .withColumn("is_duplicate", F.coalesce("_kept", F.lit(1)).cast("int")))
+    rows = type_lines(flagged).select(*ROW_COLUMNS)
 
     rows.write.mode("overwrite").parquet(store.part("rows", batch))
     firsts.write.mode("overwrite").parquet(store.part("keys", batch))
