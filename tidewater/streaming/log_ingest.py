@@ -122,13 +122,14 @@ def ingest_sheets(spark: SparkSession, raw: DataFrame, dictionary: DataFrame,
     seen = store.seen_keys()
     if seen is not None:
         firsts = firsts.join(seen.select(*keys), _null_safe_on(firsts, seen, keys), "left_anti")
-    kept = firsts.select("row_id", F.lit(0).alias("_kept"))
+    # Written before the rows, which read them back, so that the search for repeats runs once.
+    firsts.write.mode("overwrite").parquet(store.part("keys", batch))
+    kept = spark.read.parquet(store.part("keys", batch)).select("row_id", F.lit(0).alias("_kept"))
     flagged = (numbered.join(kept, "row_id", "left").join(ports_of_lines(numbered, dictionary), "row_id", "left")
                .withColumn("is_duplicate", F.coalesce("_kept", F.lit(1)).cast("int")))
     rows = type_lines(flagged).select(*ROW_COLUMNS)
 
     rows.write.mode("overwrite").parquet(store.part("rows", batch))
-    firsts.write.mode("overwrite").parquet(store.part("keys", batch))
     sheets.write.mode("overwrite").parquet(store.part("sheets", batch))
     written = spark.read.parquet(store.part("rows", batch))
     # The last line carries the running vessel-cell count and the vessel text still open.
