@@ -11,17 +11,20 @@ Parts of the store, see ``batches``::
     standing  every transaction with its values and whether it is kept, as of the batch
     changes   what the deliveries of the batch added, changed or dropped
     versions  the transactions with new lines, as of each delivery that brought them
+    alike     the transactions that share their group, and perhaps a few others
     course    the transactions of the groups looked at again, and whether each was kept
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.dedup import with_shared_keys
 from tidewater.operators.transactions import TX
 from tidewater.plans.preprocess import clean_rows
 from tidewater.plans.transactions import DUPLICATE_KEY, summarize_transactions
+from tidewater.sources.stages import StageStore
 from tidewater.streaming.batches import BatchStore
 
 VALUES = (*DUPLICATE_KEY, "supplier_n", "duration_STS")
@@ -44,18 +47,26 @@ def take_deliveries(store: BatchStore, rows: DataFrame, through: int | None = No
     # Transactions before the one that was open have no new lines.
     rows = rows.where(F.col(TX) >= last["open_transaction"])
     is_new = F.col("delivery") > last["delivery"]
-    newest, open_transaction = rows.where(is_new).agg(F.max("delivery"), F.max(TX)).first()
-    if newest is None:
+    ends = rows.where(is_new).groupBy("delivery").agg(F.min(TX).alias("first"), F.max(TX).alias("last")).collect()
+    if not ends:
         return None
+    newest, open_transaction = max(e["delivery"] for e in ends), max(e["last"] for e in ends)
     batch = last["batch"] + 1
 
-    versions = store.write("versions", batch, _versions(clean_rows(rows), is_new, newest))
+    # Only the first transaction of a delivery can have lines in others too, and so several versions.
+    continued = F.col(TX).isin(sorted({e["first"] for e in ends}))
+    versions = store.write("versions", batch, _versions(clean_rows(rows), is_new, continued, newest))
     until = F.lead("since").over(Window.partitionBy(TX).orderBy("since"))
-    members = versions.withColumn("until", until)
+    members = versions.where(~continued).withColumn("until", F.lit(None).cast("int")).unionByName(
+        versions.where(continued).withColumn("until", until))
     if batch:
         standing = store.snapshot("standing", last["batch"])
-        replaced = versions.groupBy(TX).agg(F.min("since").alias("until"))
+        replaced = versions.where(continued).groupBy(TX).agg(F.min("since").alias("until"))
         members = members.unionByName(standing.drop("kept").withColumn("since", F.lit(0)).join(replaced, TX, "left"))
+    # Most transactions are new, complete and alone in their group. They are added, and that is all.
+    alike = with_shared_keys(members, ["group"], StageStore(store.spark, folder=store.folder("alike", batch)))
+    alone = versions.where(~continued).join(alike.select(TX), TX, "left_anti")
+    members = alike.where(~continued).unionByName(members.where(continued))
     # A group can only change its choice when a member joins or leaves.
     events = (members.where("since > 0").select("group", F.col("since").alias("delivery"))
               .union(members.where("until is not null").select("group", "until")).distinct())
@@ -76,23 +87,31 @@ def take_deliveries(store: BatchStore, rows: DataFrame, through: int | None = No
     change = (F.when(F.col("kept") & ~was_kept, "added").when(~F.col("kept") & was_kept, "dropped")
               .when(F.col("kept") & ~F.col("values").eqNullSafe(F.col("before.values")), "changed"))
     shown = F.when(change == "dropped", F.col("before.values")).otherwise(F.col("values"))
-    store.write("changes", batch, steps.where("delivery > 0").select("delivery", TX, change.alias("change"), shown.alias("v"))
-                .where("change is not null").select("delivery", TX, "change", "v.*"))
+    changes = (steps.where("delivery > 0").select("delivery", TX, change.alias("change"), shown.alias("v"))
+               .where("change is not null").select("delivery", TX, "change", "v.*"))
+    store.write("changes", batch, changes.unionByName(
+        alone.select(F.col("since").alias("delivery"), TX, F.lit("added").alias("change"), *VALUES)))
 
     now = course.groupBy(TX).agg(F.max_by(F.struct("group", *VALUES, "kept"), "delivery").alias("v")).select(TX, "v.*")
     if batch:
         now = now.unionByName(standing.join(now, TX, "left_anti"))
-    store.write("standing", batch, now)
+    store.write("standing", batch, now.unionByName(alone.drop("since").withColumn("kept", F.lit(True))))
     store.commit(batch, {"delivery": newest, "open_transaction": open_transaction},
                  "delivery int, open_transaction bigint")
     return batch
 
 
-def _versions(clean: DataFrame, is_new, newest: int) -> DataFrame:
-    """Each transaction as of every delivery that brought it new lines, with its group of duplicates."""
-    steps = clean.where(is_new).select(TX, F.col("delivery").alias("since")).distinct()
+def _versions(clean: DataFrame, is_new: Column, continued: Column, newest: int) -> DataFrame:
+    """Each transaction as of every delivery that brought it new lines, with its group of duplicates.
+
+    Only where ``continued`` holds can that be several deliveries. All other lines count once, and are not moved.
+    """
+    steps = clean.where(is_new & continued).groupBy(TX).agg(F.collect_set("delivery").alias("steps"))
+    since = (F.when(continued, F.filter("steps", lambda step: step >= F.col("delivery")))
+             .when(is_new, F.array("delivery")))
     # A version is worked out like a transaction of its own, under a number made of both.
-    lines = clean.join(steps, TX).where("delivery <= since").withColumn(TX, F.col(TX) * (newest + 1) + F.col("since"))
+    lines = clean.join(F.broadcast(steps), TX, "left").withColumn("since", F.explode(since)).withColumn(
+        TX, F.col(TX) * (newest + 1) + F.col("since"))
     found = summarize_transactions(lines).select(
         F.expr(f"{TX} div {newest + 1}").alias(TX), (F.col(TX) % (newest + 1)).cast("int").alias("since"), *VALUES)
     alone = F.concat(F.lit("alone "), F.col(TX).cast("string"))
